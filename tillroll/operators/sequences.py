@@ -28,8 +28,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Purchase order within a customer: purchase day (unknown days first), then
-# transaction id, then arrival time.
-PURCHASE_ORDER = ("transaction_date", "transaction_id", "received_at")
+# transaction id, then arrival time, then product name so that records tied
+# on all three still have one order.
+PURCHASE_ORDER = ("transaction_date", "transaction_id", "received_at", "product_name")
 
 # Heavy keys are split when they hold more rows than this ...
 SPLIT_ROWS = 1_000_000

@@ -60,7 +60,7 @@ BOUGHT_NEXT_SQL = f"""
 SELECT t.transaction_id, c.customer_name
 FROM (SELECT transaction_id, customer_id, product_name,
              lead(product_name) OVER (PARTITION BY customer_id
-                 ORDER BY transaction_date ASC NULLS FIRST, transaction_id, received_at) AS next_product_name
+                 ORDER BY transaction_date ASC NULLS FIRST, transaction_id, received_at, product_name ASC NULLS FIRST) AS next_product_name
       FROM transactions WHERE customer_id IS NOT NULL) t
 JOIN customers c ON c.customer_id = t.customer_id
 WHERE t.product_name = '{PHONE}' AND t.next_product_name = '{BUDS}'
