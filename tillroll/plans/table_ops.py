@@ -256,6 +256,14 @@ FROM transactions GROUP BY customer_id
 
 # --- typing ----------------------------------------------------------------
 
+REQUIRE_COLUMNS_SQL = """
+SELECT r.table_name, r.column_name, c.column_name IS NOT NULL AS present
+FROM (VALUES ('transactions', 'transaction_id'), ('transactions', 'customer_id'), ('transactions', 'product_name'),
+             ('transactions', 'transaction_date'), ('customers', 'customer_id'), ('customers', 'customer_name'),
+             ('customers', 'location'), ('products', 'product_name'), ('products', 'price')) r(table_name, column_name)
+LEFT JOIN information_schema.columns c ON c.table_name = r.table_name AND c.column_name = r.column_name
+"""
+
 
 def cast_numeric_text(products: DataFrame, *, strict: bool = False) -> DataFrame:
     """``(product_id, price_text, price)``: the catalogue price text and its decimal under the price rule."""
