@@ -19,7 +19,10 @@ from pyspark.sql.types import StructType
 FORMATS = ("csv", "parquet", "delta")
 
 # CSV dialect shared by the reader and the writer: a header line, RFC 4180
-# quoting (a quote inside a value is doubled) and no trimming of values.
+# quoting (a quote inside a value is doubled) and no trimming of values.  An
+# unquoted empty field is null and a quoted empty field ("") is the empty
+# string; the reader's null marker is set to a NUL character so that Spark
+# does not also turn "" into null.
 # Malformed lines fail the read instead of turning into nulls.  Pass
 # multiLine="true" for exports whose quoted values hold line breaks; it makes
 # each file a single task.
@@ -29,6 +32,7 @@ CSV_READ_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0000",
     "mode": "FAILFAST",
 }
 
