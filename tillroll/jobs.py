@@ -70,11 +70,8 @@ def conform_products(spark: SparkSession, tables_dir: str, fmt: str = "parquet")
 
 
 def validate_transactions(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
-    clean, flagged = quality.validate_transactions(*_tables(spark, tables_dir, fmt))
-    base = job_path(spark, "validate_transactions")
-    write_table(clean, f"{base}/clean", format="parquet")
-    write_table(flagged, f"{base}/quarantine", format="parquet")
-    return spark.read.parquet(f"{base}/quarantine")
+    _, quarantine = quality.write_validated(*_tables(spark, tables_dir, fmt), job_path(spark, "validate_transactions"))
+    return spark.read.parquet(quarantine).select("transaction_id", "received_at", "reason")
 
 
 def require_columns_check(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:

@@ -5,9 +5,11 @@ one task.  When one customer holds a large share of all purchases (a reseller
 account), that task would hold a large share of the data.  ``with_next``
 therefore splits the rows of heavy keys into ordered chunks:
 
-1. Count rows per key (partial aggregation, so the count is cheap) and pick
-   the keys above ``split_rows``, at most ``max_split_keys`` of them: a list
-   of bounded size, broadcast to flag the heavy keys' rows.
+1. Count rows per key (partial aggregation, so the count is cheap) and take
+   the keys holding more than ``split_share`` of all rows or more than
+   ``split_rows`` rows, at most ``max_split_keys`` of them.  This bounded
+   list becomes a literal set in the plan; when it is empty the plan is a
+   plain window.
 2. Give each row of a heavy key a chunk id made of ``chunk`` expressions
    that never decrease along the ordering (for purchases: the day and a
    block of transaction ids).  Light keys have a single chunk.
@@ -15,9 +17,8 @@ therefore splits the rows of heavy keys into ordered chunks:
    heavy chunk is left without a successor.
 4. Take the first row of every heavy chunk (an aggregation over heavy rows
    only), find the next chunk's first row with a window over that small
-   table, and join it to the chunk's last row.
-
-Light keys go through one shuffle and one sort, exactly like a plain window.
+   table, and join it to the chunk's last row.  The window output is
+   already partitioned by the join key, so only the small side moves.
 """
 
 from __future__ import annotations
@@ -32,9 +33,10 @@ from pyspark.sql import functions as F
 # on all three still have one order.
 PURCHASE_ORDER = ("transaction_date", "transaction_id", "received_at", "product_name")
 
-# Heavy keys are split when they hold more rows than this ...
+# Heavy keys are split when they hold more than this share of all rows ...
+SPLIT_SHARE = 0.02
+# ... or more rows than this, and at most this many keys are split.
 SPLIT_ROWS = 1_000_000
-# ... and at most this many keys are split (the broadcast list's bound).
 MAX_SPLIT_KEYS = 10_000
 # Transaction ids per chunk of a heavy customer's day.
 ID_BLOCK = 1 << 20
@@ -60,6 +62,19 @@ def _zero_for(dtype: str) -> Column:
     return F.lit(0).cast(dtype)
 
 
+def heavy_keys(df: DataFrame, key: str, *, split_share: float = SPLIT_SHARE, split_rows: int = SPLIT_ROWS, max_split_keys: int = MAX_SPLIT_KEYS) -> list:
+    """Keys holding more than ``split_share`` of the rows or more than ``split_rows`` rows, largest first.
+
+    Two small jobs: a row count and a per-key count that is combined
+    map-side; at most ``max_split_keys`` keys come back.
+    """
+    total = df.count()
+    threshold = min(split_rows, int(split_share * total))
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    top = counts.where(F.col("_rows") > F.lit(threshold)).orderBy(F.col("_rows").desc()).limit(max_split_keys)
+    return [row[0] for row in top.select(key).collect()]
+
+
 def with_next(
     df: DataFrame,
     key: str,
@@ -68,6 +83,7 @@ def with_next(
     *,
     prefix: str = "next_",
     chunk: Sequence[Column] | None = None,
+    split_share: float = SPLIT_SHARE,
     split_rows: int = SPLIT_ROWS,
     max_split_keys: int = MAX_SPLIT_KEYS,
 ) -> DataFrame:
@@ -76,36 +92,34 @@ def with_next(
     Rows are ordered by ``order``, each ascending with nulls first.  Rows with
     a null ``key`` form one group of their own.  The last row of a group gets
     nulls.  ``chunk`` gives expressions that never decrease along ``order``
-    and are never null; with it, keys holding more than ``split_rows`` rows
-    are processed in parallel chunks (see the module notes).  Without it,
-    this is a plain window ``lead``.
+    and are never null; with it, heavy keys (see :func:`heavy_keys`) are
+    processed in parallel chunks (see the module notes).  Without it, or
+    when no key is heavy, this is a plain window ``lead``.
     """
     order = list(order)
     columns = list(columns)
     sort = [F.col(c).asc_nulls_first() for c in order]
     outputs = [prefix + c for c in columns]
 
-    if not chunk:
+    heavy = heavy_keys(df, key, split_share=split_share, split_rows=split_rows, max_split_keys=max_split_keys) if chunk else []
+    if not heavy:
         w = Window.partitionBy(key).orderBy(*sort)
         return df.select("*", *[F.lead(c).over(w).alias(o) for c, o in zip(columns, outputs)])
 
     dtypes = dict(df.dtypes)
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    heavy = (
-        counts.where(F.col("_rows") > F.lit(split_rows))
-        .orderBy(F.col("_rows").desc())
-        .limit(max_split_keys)
-        .select(F.col(key).alias("_heavy_key"), F.lit(True).alias("_heavy"))
-    )
-    flagged = df.join(F.broadcast(heavy), df[key].eqNullSafe(F.col("_heavy_key")), "left").drop("_heavy_key")
+    heavy_values = [k for k in heavy if k is not None]
+    is_heavy = F.col(key).isin(heavy_values) if heavy_values else F.lit(False)
+    if len(heavy_values) < len(heavy):
+        is_heavy = is_heavy | F.col(key).isNull()
+    is_heavy = F.coalesce(is_heavy, F.lit(False))
 
     chunk_names = [f"_chunk{i}" for i in range(len(chunk))]
-    flagged = flagged.select(
+    flagged = df.select(
         *df.columns,
-        F.coalesce(F.col("_heavy"), F.lit(False)).alias("_heavy"),
+        is_heavy.alias("_heavy"),
         F.coalesce(F.col(key), _zero_for(dtypes[key])).alias("_k"),
         F.col(key).isNull().alias("_k_null"),
-        *[F.when(F.col("_heavy"), expr).otherwise(F.lit(0)).cast("long").alias(n) for expr, n in zip(chunk, chunk_names)],
+        *[F.when(is_heavy, expr).otherwise(F.lit(0)).cast("long").alias(n) for expr, n in zip(chunk, chunk_names)],
     )
     group = ["_k", "_k_null", *chunk_names]
 
