@@ -38,6 +38,8 @@ SPLIT_SHARE = 0.02
 # ... or more rows than this, and at most this many keys are split.
 SPLIT_ROWS = 1_000_000
 MAX_SPLIT_KEYS = 10_000
+# Keys with fewer rows than this are never worth splitting.
+MIN_SPLIT_ROWS = 1_000
 # Transaction ids per chunk of a heavy customer's day.
 ID_BLOCK = 1 << 20
 
@@ -62,17 +64,37 @@ def _zero_for(dtype: str) -> Column:
     return F.lit(0).cast(dtype)
 
 
-def heavy_keys(df: DataFrame, key: str, *, split_share: float = SPLIT_SHARE, split_rows: int = SPLIT_ROWS, max_split_keys: int = MAX_SPLIT_KEYS) -> list:
+def heavy_keys(
+    df: DataFrame,
+    key: str,
+    *,
+    split_share: float = SPLIT_SHARE,
+    split_rows: int = SPLIT_ROWS,
+    max_split_keys: int = MAX_SPLIT_KEYS,
+    min_split_rows: int = MIN_SPLIT_ROWS,
+) -> list:
     """Keys holding more than ``split_share`` of the rows or more than ``split_rows`` rows, largest first.
 
-    Two small jobs: a row count and a per-key count that is combined
-    map-side; at most ``max_split_keys`` keys come back.
+    One job: rows are counted per key (combined map-side), and the total
+    and the largest candidates come back together; at most
+    ``max_split_keys`` keys, none below ``min_split_rows`` unless
+    ``split_rows`` is lower still.
     """
-    total = df.count()
-    threshold = min(split_rows, int(split_share * total))
+    floor = min(split_rows, min_split_rows)
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    top = counts.where(F.col("_rows") > F.lit(threshold)).orderBy(F.col("_rows").desc()).limit(max_split_keys)
-    return [row[0] for row in top.select(key).collect()]
+    largest = (
+        counts.where(F.col("_rows") > F.lit(floor))
+        .orderBy(F.col("_rows").desc())
+        .limit(max_split_keys)
+        .select(F.col(key).alias("_key"), "_rows", F.lit(False).alias("_total"))
+    )
+    total = counts.agg(F.sum("_rows").alias("_rows")).select(
+        F.lit(None).cast(dict(df.dtypes)[key]).alias("_key"), F.coalesce("_rows", F.lit(0)).alias("_rows"), F.lit(True).alias("_total")
+    )
+    rows = largest.unionByName(total).collect()
+    n = sum(r["_rows"] for r in rows if r["_total"])
+    threshold = min(split_rows, max(min_split_rows, int(split_share * n)))
+    return [r["_key"] for r in rows if not r["_total"] and r["_rows"] > threshold]
 
 
 def with_next(
@@ -101,7 +123,11 @@ def with_next(
     sort = [F.col(c).asc_nulls_first() for c in order]
     outputs = [prefix + c for c in columns]
 
-    heavy = heavy_keys(df, key, split_share=split_share, split_rows=split_rows, max_split_keys=max_split_keys) if chunk else []
+    heavy = (
+        heavy_keys(df, key, split_share=split_share, split_rows=split_rows, max_split_keys=max_split_keys)
+        if chunk
+        else []
+    )
     if not heavy:
         w = Window.partitionBy(key).orderBy(*sort)
         return df.select("*", *[F.lead(c).over(w).alias(o) for c, o in zip(columns, outputs)])
