@@ -57,3 +57,20 @@ def test_sample_size_share_and_repeatability(spark, sf_mid):
     hot_share = tx.where("customer_id = 1000000").count() / n
     hot = sample.where("customer_id = 1000000").count()
     assert abs(hot - hot_share * k) <= 5 * math.sqrt(k * hot_share * (1 - hot_share)) + 1
+
+
+def test_rfm_scores_follow_the_values(spark, sf_mid):
+    from tillroll.plans.profiles import customer_rfm
+
+    t = read_stored_tables(spark, sf_mid)
+    rows = customer_rfm(t.transactions, t.products).collect()
+    assert rows
+    assert len({r.customer_id for r in rows}) == len(rows)
+    assert all(1 <= r.r_score <= 5 and 1 <= r.f_score <= 5 and 1 <= r.m_score <= 5 for r in rows)
+    assert all(r.recency_days is None or r.recency_days >= 0 for r in rows)
+    by_m = sorted(rows, key=lambda r: r.monetary)
+    assert all(a.m_score <= b.m_score for a, b in zip(by_m, by_m[1:]))
+    by_f = sorted(rows, key=lambda r: r.frequency)
+    assert all(a.f_score <= b.f_score for a, b in zip(by_f, by_f[1:]))
+    top_share = sum(r.m_score == 5 for r in rows) / len(rows)
+    assert 0.15 <= top_share <= 0.25

@@ -270,6 +270,11 @@ def purchase_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.purchase_gaps(_tables(spark, tables_dir).transactions)
 
 
+def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return profiles.customer_rfm(t.transactions, t.products)
+
+
 def repeat_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.repeat_purchases(_tables(spark, tables_dir).transactions)
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import month_start, months_between_months
+from tillroll.functions.calendar import month_start, months_between_months, utc_date
 from tillroll.operators.dedupe import first_delivery
 from tillroll.operators.ranking import top_per_group
 from tillroll.plans.common import CATALOG_CTE, catalog_prices, known_buyers, priced_purchases, spend_per_customer
@@ -294,3 +294,76 @@ SELECT customer_id, product_name, count(DISTINCT transaction_id) AS n_purchases,
 FROM transactions WHERE customer_id IS NOT NULL AND product_name IS NOT NULL
 GROUP BY customer_id, product_name HAVING count(DISTINCT transaction_id) >= 2
 """
+
+
+# --- recency, frequency, monetary ----------------------------------------------
+
+RFM_BANDS = 5
+
+
+def _band(value, cuts, *, reverse: bool = False):
+    """1..len(cuts)+1 by how many cut points ``value`` exceeds; reversed when smaller is better."""
+    above = sum(((value > F.lit(c)).cast("int") for c in cuts), F.lit(0))
+    score = F.lit(len(cuts) + 1) - above if reverse else above + F.lit(1)
+    return score.cast("int")
+
+
+def customer_rfm(transactions: DataFrame, products: DataFrame, *, bands: int = RFM_BANDS, accuracy: int = 10_000) -> DataFrame:
+    """Recency, frequency and monetary value per buying customer, each scored 1 (worst) to ``bands`` (best).
+
+    Over first deliveries of known customers: ``recency_days`` is the gap
+    from the customer's last purchase day to the latest purchase day in the
+    data that is not after the latest arrival day (future placeholder dates
+    are ignored); ``frequency`` the number of distinct transactions;
+    ``monetary`` the catalogue spend (0 when nothing is priced).  The as-of
+    day and the band cut points are small results of two aggregations: the
+    cut points are approximate quantiles over all customers (a mergeable
+    sketch, rank error 1/``accuracy``), so scoring needs no global sort.
+    ``segment`` names the usual groups from the recency and frequency scores.
+    """
+    price_per_name = catalog_prices(products).groupBy("product_name").agg(F.sum("price").alias("_price"))
+    purchases = known_buyers(first_delivery(transactions))
+    arrived = purchases.agg(utc_date(F.max("received_at"))).first()[0]
+    if arrived is None:
+        return purchases.sparkSession.createDataFrame([], RFM_SCHEMA)
+    as_of = purchases.where(F.col("transaction_date") <= F.lit(arrived)).agg(F.max("transaction_date")).first()[0] or arrived
+    profile = (
+        purchases.join(price_per_name, "product_name", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.max(F.when(F.col("transaction_date") <= F.lit(as_of), F.col("transaction_date"))).alias("_last"),
+            F.countDistinct("transaction_id").alias("frequency"),
+            F.coalesce(F.sum("_price"), F.lit(0)).cast("decimal(28,2)").alias("monetary"),
+        )
+        .withColumn("recency_days", F.datediff(F.lit(as_of), F.col("_last")))
+    )
+    probs = [i / bands for i in range(1, bands)]
+    r_cuts, f_cuts, m_cuts = profile.agg(
+        F.percentile_approx("recency_days", probs, accuracy),
+        F.percentile_approx("frequency", probs, accuracy),
+        F.percentile_approx(F.col("monetary").cast("double"), probs, accuracy),
+    ).first()
+    top = bands - 1
+    scored = profile.select(
+        "customer_id",
+        "recency_days",
+        "frequency",
+        "monetary",
+        F.coalesce(_band(F.col("recency_days"), r_cuts or [], reverse=True), F.lit(1)).alias("r_score"),
+        _band(F.col("frequency"), f_cuts or []).alias("f_score"),
+        _band(F.col("monetary").cast("double"), m_cuts or []).alias("m_score"),
+    )
+    segment = (
+        F.when((F.col("r_score") >= top) & (F.col("f_score") >= top), F.lit("champions"))
+        .when((F.col("r_score") >= top) & (F.col("f_score") <= 2), F.lit("new"))
+        .when((F.col("r_score") <= 2) & (F.col("f_score") >= top), F.lit("at_risk"))
+        .when(F.col("r_score") <= 2, F.lit("lapsing"))
+        .otherwise(F.lit("regular"))
+    )
+    return scored.withColumn("segment", segment)
+
+
+RFM_SCHEMA = (
+    "customer_id bigint, recency_days int, frequency bigint, monetary decimal(28,2), "
+    "r_score int, f_score int, m_score int, segment string"
+)
