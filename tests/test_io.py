@@ -191,3 +191,22 @@ def test_reading_a_missing_column_fails(spark, sf_small):
     tx = read_stored_tables(spark, sf_small).transactions
     with pytest.raises(AnalysisException):
         project_columns(tx, ["transaction_id", "no_such_column"])
+
+
+def test_export_replaces_the_previous_run(spark, folder, sf_small):
+    from tillroll.sources.sales import read_stored_tables
+
+    tables = read_stored_tables(spark, sf_small)
+    first = storage.export_high_value(tables, folder, threshold=0).count()
+    second = storage.export_high_value(tables, folder, threshold=5000)
+    assert 0 < second.count() < first
+    assert second.where("total_spent <= 5000").count() == 0
+
+
+def test_null_location_goes_to_the_default_partition(spark, folder, awkward):
+    storage.partition_round_trip(awkward, folder)
+    listing = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = listing.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = {status.getPath().getName() for status in fs.listStatus(listing)}
+    assert "location=__HIVE_DEFAULT_PARTITION__" in names
+    assert "location=North " in names and "location=north" in names
