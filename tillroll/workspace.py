@@ -21,8 +21,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_path(spark: SparkSession, *parts: str) -> str:
-    """A stable folder for a job's output inside the shared folder."""
-    return "/".join([shared_dir(spark), "tillroll", *parts])
+    """A folder for a job's output inside the shared folder, stable for the application.
+
+    The application id keeps each run's folders apart, so a job that
+    replaces its output only ever replaces what the same run wrote.
+    """
+    return "/".join([shared_dir(spark), "tillroll", spark.sparkContext.applicationId, *parts])
 
 
 def fresh_path(spark: SparkSession, *parts: str) -> str:
