@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from tests.helpers import bag
 from tillroll.plans import storage
 from tillroll.sinks.writers import write_table
-from tillroll.sources.readers import FormatUnavailableError, read_csv_text, read_table
+from tillroll.sources.readers import FormatUnavailableError, read_table
 from tillroll.sources.sales import load_sales_tables
 from tillroll.sources.schemas import CUSTOMERS, MissingColumnsError, require_columns
 from tillroll.workspace import fresh_path

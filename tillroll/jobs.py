@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.plans import baskets, estimates, profiles, purchases, quality, storage, table_ops
 from tillroll.plans.recommend import recommend_products as _recommend
 from tillroll.sinks.writers import write_table
+from tillroll.sources.readers import read_table
 from tillroll.sources.sales import SalesTables, read_stored_tables, table_path
 from tillroll.sources.schemas import REQUIRED_COLUMNS, column_presence, require_columns
 from tillroll.workspace import fresh_name, fresh_path, job_path
@@ -123,7 +124,7 @@ def late_arrivals(spark: SparkSession, tables_dir: str, fmt: str = "parquet") ->
 
 
 def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return storage.read_table(spark, table_path(tables_dir, "transactions"), "parquet")
+    return read_table(spark, table_path(tables_dir, "transactions"), "parquet")
 
 
 def scan_any_format(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from tillroll.plans.purchases import (
 from tillroll.sinks.writers import write_table
 from tillroll.sources.readers import read_csv_text, read_table
 from tillroll.sources.sales import SalesTables
-from tillroll.sources.schemas import CUSTOMERS, PRODUCTS, TRANSACTIONS
+from tillroll.sources.schemas import CUSTOMERS, TRANSACTIONS
 
 # --- high-value export -----------------------------------------------------
 

@@ -17,7 +17,7 @@ from tillroll.operators.joins import enrich, join_smaller_broadcast
 from tillroll.operators.ranking import preview, top_per_group, with_rank
 from tillroll.operators.sequences import PURCHASE_ORDER, purchase_chunks, with_next
 from tillroll.operators.sets import item_sets
-from tillroll.plans.common import BUDS, CATALOG_CTE, PHONE, WATCH, catalog_prices, purchase_counts
+from tillroll.plans.common import BUDS, CATALOG_CTE, PHONE, WATCH, catalog_prices, purchase_counts, spend_per_customer
 from tillroll.plans.purchases import high_value_customers, high_value_sql
 
 # --- projections and derived columns ---------------------------------------
@@ -153,8 +153,6 @@ FROM transactions GROUP BY customer_id
 
 def agg_total_spend(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """``(customer_id, total, n_lines)`` over catalogued purchases, null customer id included."""
-    from tillroll.plans.common import spend_per_customer
-
     return spend_per_customer(transactions, products, include_null_customer=True)
 
 

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.functions.prices import parse_price
 from tillroll.sources.readers import read_table
@@ -56,10 +57,8 @@ def type_tables(tables: SalesTables, *, strict: bool = False) -> SalesTables:
     return SalesTables(tx, customers, products)
 
 
-def _present(schema, df):
+def _present(schema: StructType, df: DataFrame) -> StructType:
     """The schema restricted to the columns the table actually has (optional ones may be absent)."""
-    from pyspark.sql.types import StructType
-
     return StructType([f for f in schema.fields if f.name in df.columns])
 
 
@@ -80,7 +79,7 @@ def load_sales_tables(
     return type_tables(raw, strict=strict)
 
 
-def table_summary(spark: SparkSession, sources: dict[str, DataFrame], typed: SalesTables) -> DataFrame:
+def table_summary(sources: dict[str, DataFrame], typed: SalesTables) -> DataFrame:
     """One row per table: its name, row count and source column names in source order."""
     frames = []
     for name in SalesTables._fields:
