@@ -210,3 +210,30 @@ def test_null_location_goes_to_the_default_partition(spark, folder, awkward):
     names = {status.getPath().getName() for status in fs.listStatus(listing)}
     assert "location=__HIVE_DEFAULT_PARTITION__" in names
     assert "location=North " in names and "location=north" in names
+
+
+def test_missing_columns_across_tables_in_one_error(spark, folder):
+    tx = spark.createDataFrame([(1, 2)], "transaction_id long, customer_id long")
+    cu = spark.createDataFrame([(2, "Bo")], "customer_id long, customer_name string")
+    pr = spark.createDataFrame([("phone", "700")], "product_name string, price string")
+    for name, df in (("transactions", tx), ("customers", cu), ("products", pr)):
+        write_table(df, f"{folder}/{name}")
+    with pytest.raises(MissingColumnsError) as err:
+        load_sales_tables(spark, {n: f"{folder}/{n}" for n in ("transactions", "customers", "products")})
+    message = str(err.value)
+    assert "transactions.product_name" in message and "transactions.transaction_date" in message
+    assert "customers.location" in message and "products" not in message.replace("product_name", "")
+
+
+def test_reports_read_csv_folders_and_show_rows(spark, folder, sf_small):
+    from tillroll import jobs
+    from tillroll.sources.sales import read_stored_tables
+
+    stored = read_stored_tables(spark, sf_small)
+    for name in ("transactions", "customers", "products"):
+        write_table(getattr(stored, name).repartition(3), f"{folder}/{name}.csv")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        from_csv = jobs.bought_next(spark, folder, fmt="csv", show_rows=20)
+    assert "customer_name" in out.getvalue()
+    assert bag(from_csv.collect()) == bag(jobs.bought_next(spark, sf_small).collect())

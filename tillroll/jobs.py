@@ -10,7 +10,9 @@ write folders put them under the session's shared checkpoint folder (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.operators.ranking import preview
 from tillroll.plans import baskets, estimates, profiles, purchases, quality, storage, table_ops
 from tillroll.plans.recommend import recommend_products as _recommend
 from tillroll.sinks.writers import write_table
@@ -27,23 +29,33 @@ def _tables(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> Sales
 # --- the purchase questions ----------------------------------------------------
 
 
-def bought_next(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+def _shown(result: DataFrame, order: list, show_rows: int) -> DataFrame:
+    """Print the first ``show_rows`` rows in ``order`` (a bounded top-n), then hand the result back."""
+    if show_rows:
+        preview(result, order, show_rows).show(show_rows, truncate=False)
+    return result
+
+
+def bought_next(spark: SparkSession, tables_dir: str, fmt: str = "parquet", show_rows: int = 0) -> DataFrame:
     t = _tables(spark, tables_dir, fmt)
-    return purchases.bought_next(t.transactions, t.customers)
+    result = purchases.bought_next(t.transactions, t.customers)
+    return _shown(result, [F.col("transaction_id"), F.col("customer_name").asc_nulls_first()], show_rows)
 
 
-def bought_all(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+def bought_all(spark: SparkSession, tables_dir: str, fmt: str = "parquet", show_rows: int = 0) -> DataFrame:
     t = _tables(spark, tables_dir, fmt)
-    return purchases.bought_all(t.transactions, t.customers)
+    result = purchases.bought_all(t.transactions, t.customers)
+    return _shown(result, [F.col("customer_id"), F.col("customer_name").asc_nulls_first()], show_rows)
 
 
 def high_value_customers(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     return purchases.high_value_customers(*_tables(spark, tables_dir, fmt))
 
 
-def top_products_by_location(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+def top_products_by_location(spark: SparkSession, tables_dir: str, fmt: str = "parquet", show_rows: int = 0) -> DataFrame:
     t = _tables(spark, tables_dir, fmt)
-    return purchases.top_products_by_location(t.transactions, t.customers)
+    result = purchases.top_products_by_location(t.transactions, t.customers)
+    return _shown(result, [F.col("location").asc_nulls_first(), F.col("product_name").asc_nulls_first()], show_rows)
 
 
 def bought_later(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:

@@ -174,6 +174,9 @@ def load_arrival_days(
     partial folder a stopped run left for that day, and is recorded as
     finished only after its rows are committed.  A restart therefore resumes
     with the next unfinished day and never loads a day twice or skips one.
+    The pending-day list is checkpointed to the shared checkpoint folder, so
+    the data write and the progress record see the same days even if
+    executors are lost in between.
     """
     landing = spark.read.schema(ARRIVAL_SCHEMA).parquet(landing_path)
     pending = landing.select("arrival_day").distinct().join(
@@ -182,25 +185,22 @@ def load_arrival_days(
     pending = pending.orderBy("arrival_day")
     if max_days is not None:
         pending = pending.limit(max_days)
-    days = pending.cache()
-    try:
-        n_days = days.count()
-        if n_days == 0:
-            return 0
-        batch = landing.join(F.broadcast(days), "arrival_day", "left_semi")
-        write_table(
-            batch,
-            store_path,
-            format="parquet",
-            mode="overwrite",
-            partition_by=["arrival_day"],
-            replace_written_partitions=True,
-            balance_by=["arrival_day"],
-        )
-        write_table(days, progress_path, format="parquet", mode="append")
-        return n_days
-    finally:
-        days.unpersist()
+    days = pending.checkpoint(eager=True)
+    n_days = days.count()
+    if n_days == 0:
+        return 0
+    batch = landing.join(F.broadcast(days), "arrival_day", "left_semi")
+    write_table(
+        batch,
+        store_path,
+        format="parquet",
+        mode="overwrite",
+        partition_by=["arrival_day"],
+        replace_written_partitions=True,
+        balance_by=["arrival_day"],
+    )
+    write_table(days, progress_path, format="parquet", mode="append")
+    return n_days
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:

@@ -10,7 +10,14 @@ from pyspark.sql.types import StructType
 
 from tillroll.functions.prices import parse_price
 from tillroll.sources.readers import read_table
-from tillroll.sources.schemas import CUSTOMERS, PRODUCTS, REQUIRED_COLUMNS, TRANSACTIONS, conform, require_columns
+from tillroll.sources.schemas import (
+    CUSTOMERS,
+    PRODUCTS,
+    REQUIRED_COLUMNS,
+    TRANSACTIONS,
+    MissingColumnsError,
+    conform,
+)
 
 
 def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -41,15 +48,18 @@ def read_stored_tables(spark: SparkSession, tables_dir: str, fmt: str = "parquet
 
 
 def type_tables(tables: SalesTables, *, strict: bool = False) -> SalesTables:
-    """Check required columns, then cast each table by column name.
+    """Check required columns (one error lists every missing one), then cast each table by column name.
 
     Ids become BIGINT, dates DATE, ``received_at`` TIMESTAMP.  Product prices
     are parsed by the catalogue price rule into DECIMAL(18,2), with
     unreadable text giving null (or failing the query with ``strict=True``).
     Columns outside the typed schemas are dropped.
     """
+    missing = []
     for name, df in tables._asdict().items():
-        require_columns(df, REQUIRED_COLUMNS[name], name)
+        missing += [f"{name}.{c}" for c in REQUIRED_COLUMNS[name] if c not in df.columns]
+    if missing:
+        raise MissingColumnsError(f"missing required columns: {', '.join(missing)}")
     tx = conform(tables.transactions, _present(TRANSACTIONS, tables.transactions), strict=strict)
     customers = conform(tables.customers, _present(CUSTOMERS, tables.customers), strict=strict)
     products = conform(tables.products, _present(PRODUCTS, tables.products), strict=strict)
