@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference SQL."""
+"""Comparing Spark results with the DuckDB SQL that states them."""
 
 from __future__ import annotations
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.prices import as_price
 
-# The catalogue price rule in DuckDB SQL, for the reference queries.
+# The catalogue price rule in DuckDB SQL, for the statements of what each analysis returns.
 PRICE_SQL = r"TRY_CAST(NULLIF(regexp_extract(price, '^\s*([0-9]+(?:\.[0-9]{1,2})?)\s*$', 1), '') AS DECIMAL(18,2))"
 
 # Catalogue rows with parsed prices, as a DuckDB common table expression.
