@@ -60,9 +60,6 @@ EXPORT_HIGH_VALUE_SQL = high_value_sql(1000, with_location=True)
 
 # --- the report suite ------------------------------------------------------
 
-SUITE = ("bought_next", "bought_all", "export_high_value", "top_products_by_location")
-
-
 def report_suite(tables: SalesTables, export_path: str) -> DataFrame:
     """Run the purchase reports in order over one load and return ``(report, row_count)``.
 
