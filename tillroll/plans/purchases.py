@@ -7,10 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.arrays import has_all
 from tillroll.operators.ranking import top_per_group
 from tillroll.operators.sequences import PURCHASE_ORDER, purchase_chunks, with_next
-from tillroll.operators.sets import item_sets
 from tillroll.plans.common import BOOK, BUDS, CATALOG_CTE, PHONE, known_buyers, purchase_counts, spend_per_customer
 
 
@@ -71,10 +69,22 @@ def bought_all(transactions: DataFrame, customers: DataFrame, required: Sequence
     """``(customer_id, customer_name, products)`` of customers whose products include every ``required`` name.
 
     ``products`` is the customer's whole set of distinct products, sorted by
-    code point.  Order and counts of purchases do not matter.
+    code point.  Order and counts of purchases do not matter.  Purchases are
+    first reduced to distinct (customer, product) pairs, combined map-side
+    and shuffled by the pair, so a heavy customer is spread out; the list
+    and the required-product tests are then built in one aggregation.
     """
-    sets = item_sets(known_buyers(transactions).select("customer_id", "product_name"))
-    qualified = sets.where(has_all("products", [F.lit(r) for r in required]))
+    pairs = (
+        known_buyers(transactions)
+        .where(F.col("product_name").isNotNull())
+        .select("customer_id", "product_name")
+        .distinct()
+    )
+    flags = [F.max((F.col("product_name") == F.lit(r)).cast("int")).alias(f"_has{i}") for i, r in enumerate(required)]
+    sets = pairs.groupBy("customer_id").agg(F.array_sort(F.collect_list("product_name")).alias("products"), *flags)
+    qualified = sets
+    for i in range(len(required)):
+        qualified = qualified.where(F.col(f"_has{i}") == 1)
     return qualified.join(customers.select("customer_id", "customer_name"), "customer_id").select(
         "customer_id", "customer_name", "products"
     )
