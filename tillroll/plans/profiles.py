@@ -19,14 +19,17 @@ from tillroll.plans.purchases import high_value_customers, high_value_sql
 def top_products_by_buyers(transactions: DataFrame, customers: DataFrame, k: int = 3) -> DataFrame:
     """``(location, product_name, buyers, rank)``: products with the most distinct buyers per location, top ``k`` with ties.
 
-    Purchases are reduced to distinct (customer, product) pairs before the
-    customer join, so repeat purchases and a heavy customer cost one row.
+    Purchases are reduced to distinct (customer, product) pairs and the
+    customer list to distinct (customer, location) pairs before the join, so
+    repeat purchases and a heavy customer cost one row and a plain count of
+    the joined rows is the number of distinct buyers.
     """
     pairs = known_buyers(transactions).select("customer_id", "product_name").distinct()
+    places = customers.select("customer_id", "location").distinct()
     buyers = (
-        pairs.join(customers.select("customer_id", "location"), "customer_id")
+        pairs.join(places, "customer_id")
         .groupBy("location", "product_name")
-        .agg(F.countDistinct("customer_id").alias("buyers"))
+        .agg(F.count(F.lit(1)).alias("buyers"))
     )
     return top_per_group(buyers, "location", F.col("buyers").desc(), k, keep_rank=True).select(
         "location", "product_name", "buyers", "rank"
