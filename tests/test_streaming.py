@@ -150,3 +150,26 @@ def test_daily_counts_close_days_after_the_allowance(spark, base, tables):
     assert got, "closed days are written"
     last_day = max(r[3] for r in rows)
     assert all(r.purchase_day < last_day - dt.timedelta(days=1) for r in got)
+
+
+def test_records_for_closed_days_are_dropped(spark, base, tables):
+    _, customers = tables
+    day = dt.date(2024, 5, 1)
+    first = [
+        (1, 1, "phone", day, dt.datetime(2024, 5, 1, 10)),
+        (2, 2, "buds", day, dt.datetime(2024, 5, 1, 11)),
+        (3, 1, "phone", day + dt.timedelta(days=5), dt.datetime(2024, 5, 6, 9)),
+    ]
+    # a late record for the closed day, and one for a day still inside the allowance
+    second = [
+        (4, 2, "phone", day, dt.datetime(2024, 5, 7, 9)),
+        (5, 1, "cable", day + dt.timedelta(days=4), dt.datetime(2024, 5, 7, 10)),
+        (6, 1, "cable", day + dt.timedelta(days=12), dt.datetime(2024, 5, 13, 10)),
+    ]
+    drop_files(spark, first, base + "/feed", 1)
+    streams.count_daily_sales(spark, base + "/feed", customers, base + "/daily", base + "/cp", lateness="2 days")
+    drop_files(spark, second, base + "/feed", 1)
+    streams.count_daily_sales(spark, base + "/feed", customers, base + "/daily", base + "/cp", lateness="2 days")
+    got = {(r.purchase_day, r.location): r.purchases for r in spark.read.schema(streams.DAILY_SALES_SCHEMA).parquet(base + "/daily").collect()}
+    assert got[(day, "north")] == 2
+    assert got[(day + dt.timedelta(days=4), "north")] == 1
