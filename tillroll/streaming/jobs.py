@@ -12,6 +12,7 @@ to a folder whose contents are exact across stops and restarts:
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 import pandas as pd
@@ -19,7 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from tillroll.functions.calendar import utc_date
 from tillroll.operators.dedupe import first_delivery
@@ -52,7 +53,7 @@ def dedupe_feed(
     sink: str,
     checkpoint: str,
     *,
-    retention: str = "10 days",
+    retention_days: int = 10,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
@@ -60,11 +61,12 @@ def dedupe_feed(
 
     Records arrive in ``received_at`` order.  Within a micro-batch the
     earliest delivery per id is kept; it is then dropped if an earlier batch
-    already emitted the id.  Earlier output is looked up only within
-    ``retention`` before the batch's first arrival, since re-deliveries come
-    at most that much later, so the lookup reads a bounded, recent slice of
-    the sink (Parquet statistics skip the rest).  Each batch's output goes
-    to its own ``batch_id`` partition, replaced if the batch runs again.
+    already emitted the id.  Re-deliveries come at most ``retention_days``
+    after the first, so the lookup reads only the sink folders of the
+    arrival months that window touches (a path glob, so neither listing nor
+    reading grows with the stream's history).  The sink is partitioned by
+    arrival month and batch id; a batch that runs again after a restart
+    replaces exactly the folders it wrote before.
     """
     stream = read_feed(spark, feed, max_files_per_trigger=max_files_per_trigger)
 
@@ -73,31 +75,41 @@ def dedupe_feed(
         start = batch.agg(F.min("received_at")).first()[0]
         if start is None:
             return
+        since = start - dt.timedelta(days=retention_days)
+        months = sorted({(since.date() + dt.timedelta(days=i)).replace(day=1).isoformat() for i in range(retention_days + 1)})
         try:
             earlier = (
-                spark.read.parquet(sink)
-                .where((F.col("batch_id") < F.lit(batch_id)) & (F.col("received_at") >= F.lit(start) - F.expr(f"INTERVAL {retention}")))
+                spark.read.schema(DEDUPED_SCHEMA)
+                .option("basePath", sink)
+                .parquet(f"{sink}/arrival_month={{{','.join(months)}}}")
+                .where((F.col("batch_id") < F.lit(batch_id)) & (F.col("received_at") >= F.lit(since)))
                 .select("transaction_id")
             )
             first = first.join(earlier, "transaction_id", "left_anti")
         except AnalysisException:
             pass
         write_table(
-            first.withColumn("batch_id", F.lit(batch_id).cast("long")),
+            first.withColumns(
+                {"arrival_month": F.trunc(utc_date("received_at"), "month"), "batch_id": F.lit(batch_id).cast("long")}
+            ),
             sink,
             format="parquet",
             mode="overwrite",
-            partition_by=["batch_id"],
+            partition_by=["arrival_month", "batch_id"],
             replace_written_partitions=True,
         )
 
     return run_query(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now=available_now)
 
 
+DEDUPED_SCHEMA = StructType(
+    TRANSACTIONS.fields + [StructField("arrival_month", DateType()), StructField("batch_id", LongType())]
+)
+
+
 def read_deduped(spark: SparkSession, sink: str) -> DataFrame:
     """The deduplicated records written by :func:`dedupe_feed`."""
-    schema = StructType(TRANSACTIONS.fields + [StructField("batch_id", LongType())])
-    return spark.read.schema(schema).parquet(sink).select(*TRANSACTIONS.fieldNames())
+    return spark.read.schema(DEDUPED_SCHEMA).parquet(sink).select(*TRANSACTIONS.fieldNames())
 
 
 # --- running aggregates --------------------------------------------------------
