@@ -3,7 +3,7 @@
 from tillroll.operators.dedupe import first_delivery
 from tillroll.operators.joins import attach, enrich, join_smaller_broadcast
 from tillroll.operators.ranking import preview, top_per_group, with_rank
-from tillroll.operators.sequences import PURCHASE_ORDER, purchase_chunks, with_next
+from tillroll.operators.sequences import PURCHASE_ORDER, heavy_keys, purchase_chunks, with_next
 from tillroll.operators.sets import item_sets
 
 __all__ = [
@@ -15,6 +15,7 @@ __all__ = [
     "top_per_group",
     "with_rank",
     "PURCHASE_ORDER",
+    "heavy_keys",
     "purchase_chunks",
     "with_next",
     "item_sets",
