@@ -84,7 +84,7 @@ def spend_by_location(transactions: DataFrame, customers: DataFrame, products: D
     return (
         spend.join(customers.select("customer_id", "location"), "customer_id")
         .groupBy("location")
-        .agg(F.sum("total").alias("total"), F.countDistinct("customer_id").alias("buyers"))
+        .agg(F.sum("total").cast("decimal(28,2)").alias("total"), F.countDistinct("customer_id").alias("buyers"))
     )
 
 
@@ -107,7 +107,7 @@ def monthly_spend_by_location(transactions: DataFrame, customers: DataFrame, pro
     return (
         per_customer_month.join(customers.select("customer_id", "location"), "customer_id")
         .groupBy("month", "location")
-        .agg(F.sum("_total").alias("total"), F.sum("_n").alias("n"))
+        .agg(F.sum("_total").cast("decimal(28,2)").alias("total"), F.sum("_n").alias("n"))
     )
 
 
