@@ -206,12 +206,9 @@ def frequent_product_pairs(transactions: DataFrame, min_support: float = 0.01) -
     from distinct (customer, product) rows, so a customer contributes at most
     one row per pair however often it bought.
     """
-    baskets = (
-        transactions.where(F.col("customer_id").isNotNull() & F.col("product_name").isNotNull())
-        .select("customer_id", "product_name")
-        .distinct()
-    )
-    customers = baskets.agg(F.countDistinct("customer_id")).first()[0]
+    named = transactions.where(F.col("customer_id").isNotNull() & F.col("product_name").isNotNull())
+    baskets = named.select("customer_id", "product_name").distinct()
+    customers = named.agg(F.countDistinct("customer_id")).first()[0]
     if not customers:
         return baskets.sparkSession.createDataFrame(
             [], "product_a string, product_b string, buyers bigint, support double"
