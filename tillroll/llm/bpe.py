@@ -26,7 +26,10 @@ from tillroll.llm.arrow_text import split_words, whole_batches
 _NO_MERGE = 1 << 60
 
 #: Encoded words that an encoder remembers before it forgets them all.
-_REMEMBERED = 1 << 19
+_REMEMBERED = 1 << 18
+
+#: Texts worked on at a time in a task, in bytes.
+_SLICE_BYTES = 4 << 20
 
 
 def byte_alphabet() -> list[str]:
@@ -202,7 +205,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id", te
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary)
-        for batch in whole_batches(batches, 32 << 20):
+        for batch in whole_batches(batches, _SLICE_BYTES):
             words = split_words(batch.column(1))
             encoded = [encoder.encode_chunk(word) for word in words.distinct.to_pylist()]
             sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
@@ -226,7 +229,7 @@ def decode_tokens(encoded: DataFrame, vocabulary: str, *, tokens_col: str = "tok
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = _decoder(vocabulary)
-        for batch in whole_batches(batches, 32 << 20):
+        for batch in whole_batches(batches, _SLICE_BYTES):
             lists = batch.column(batch.num_columns - 1)
             texts = [decoder.decode(tokens.values.to_pylist() if tokens.is_valid else []) for tokens in lists]
             yield pa.RecordBatch.from_arrays(
