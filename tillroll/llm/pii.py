@@ -42,7 +42,7 @@ OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 
 FEATURES = (
     "length", "digits", "letters", "spaces", "dots", "dashes", "brackets", "plus", "at", "octets", "luhn",
-    "letter_before", "letter_after", "digit_near", "named_before",
+    "letter_before", "letter_after", "named_before",
 )
 
 
@@ -81,7 +81,7 @@ def _features(value: Column, before: Column, after: Column) -> list[Column]:
         F.char_length(value), count("[0-9]"), count(r"\p{L}"), count(r"\s"), count(r"\."), count("-"), count("[()]"),
         value.startswith("+"), value.contains("@"), value.rlike(f"^{OCTET}(?:\\.{OCTET}){{3}}$"),
         F.char_length(digits).between(13, 19) & luhn(digits),
-        before.rlike(r"\p{L}$"), after.rlike(r"^\p{L}"), before.rlike(r"[0-9][\s.-]?$") | after.rlike(r"^[\s.-]?[0-9]"),
+        before.rlike(r"\p{L}$"), after.rlike(r"^\p{L}"),
         before.rlike(r"(?i)(?:mail|phone|tel|call|fax|card|visa|ip|host|address)\W*$"),
     )
     return [F.coalesce(column.cast("double"), F.lit(0.0)).alias(name) for name, column in zip(FEATURES, columns)]
@@ -169,11 +169,14 @@ def find_personal_data(
         "x.start",
         "x.end",
         matches.cast("double").alias("strict"),
+        (F.col("x.before").rlike(r"[0-9][\s.-]?$") | F.col("x.after").rlike(r"^[\s.-]?[0-9]")).alias("digit_near"),
         *_features(F.col("x.value"), F.col("x.before"), F.col("x.after")),
     )
     inputs = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     rows = stored(rows, "proposals")
-    sample = rows.where(~F.col("calibrates")).orderBy(F.xxhash64("id", "start", "kind")).limit(training_rows)
+    # Next to other digits a strict match says little: there it swallows or misses numbers.
+    telling = rows.where(~F.col("digit_near"))
+    sample = telling.where(~F.col("calibrates")).orderBy(F.xxhash64("id", "start", "kind")).limit(training_rows)
     sample = stored(sample.select("strict", *FEATURES), "training-proposals")
     if sample.select("strict").distinct().count() < 2:
         return found.select(F.col("id").alias(id_col), "base", F.col("base").alias("spans"))
@@ -181,7 +184,7 @@ def find_personal_data(
     model = trees.fit(inputs.transform(sample))
     scored = model.transform(inputs.transform(rows)).withColumn("chance", vector_to_array("probability")[1])
     limit = F.lit(2.0)
-    for kind, least in _thresholds(scored.where("calibrates"), precision).items():
+    for kind, least in _thresholds(scored.where("calibrates and not digit_near"), precision).items():
         limit = F.when(F.col("kind") == kind, least).otherwise(limit)
     # Strict matches and what overlaps them are settled; this also keeps the lists per document short.
     settled = F.exists("base", lambda b: (b["start"] < F.col("end")) & (F.col("start") < b["end"]))
