@@ -26,7 +26,7 @@ from tillroll.llm.arrow_text import split_words, whole_batches
 _NO_MERGE = 1 << 60
 
 #: Encoded words that an encoder remembers before it forgets them all.
-_REMEMBERED = 1 << 18
+_REMEMBERED = 1 << 17
 
 #: Texts worked on at a time in a task, in bytes.
 _SLICE_BYTES = 4 << 20
@@ -181,12 +181,12 @@ class Decoder:
         return "".join(parts) + state.decode(b"", True)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _encoder(vocabulary: str) -> Encoder:
     return Encoder(vocabulary)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _decoder(vocabulary: str) -> Decoder:
     return Decoder(vocabulary)
 

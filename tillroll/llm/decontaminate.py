@@ -114,7 +114,7 @@ def _rare_seeds(docs: DataFrame, items: Items, seed_words: int, common_share: fl
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(wanted), np.int64)
-        for batch in whole_batches(batches, 16 << 20):
+        for batch in whole_batches(batches, 4 << 20):
             place, text, *_ = _find_seeds(batch.column(0), wanted, seed_words)
             once = np.unique(text * max(1, len(wanted)) + place) % max(1, len(wanted))
             total += np.bincount(once, minlength=len(wanted))
@@ -195,7 +195,7 @@ def _aligned(
     texts: DataFrame, items: Items, item_ids: list, schema: str, seed_words: int, least_score: float
 ) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_batches(batches, 16 << 20):
+        for batch in whole_batches(batches, 4 << 20):
             found = _align_batch(batch.column(1), items, seed_words, least_score)
             yield pa.RecordBatch.from_arrays(
                 [

@@ -95,7 +95,7 @@ def parse_table(text: bytes, classes: np.ndarray, width: int) -> np.ndarray:
     return table.astype(np.int32).ravel()
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _parser(samples: tuple[tuple[str, bytes], ...]) -> tuple[np.ndarray, int, list[np.ndarray]]:
     seen = sorted(set(b"".join(text for _, text in samples)))
     width = len(seen) + 2
@@ -189,7 +189,7 @@ def identify_language(
     bits = np.array([np.log2(len(text) + 1) for _, text in samples])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_batches(batches, 16 << 20):
+        for batch in whole_batches(batches, 4 << 20):
             texts = batch.column(1)
             letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             best = np.full(len(texts), len(samples))
