@@ -237,3 +237,11 @@ def test_reports_read_csv_folders_and_show_rows(spark, folder, sf_small):
         from_csv = jobs.bought_next(spark, folder, fmt="csv", show_rows=20)
     assert "customer_name" in out.getvalue()
     assert bag(from_csv.collect()) == bag(jobs.bought_next(spark, sf_small).collect())
+
+
+def test_csv_round_trip_keeps_line_breaks(spark, tmp_path):
+    from tillroll.plans.storage import csv_round_trip
+
+    rows = [("a", "one\ntwo"), ("b", "plain"), ("c", 'quoted "x",\r\nend')]
+    df = spark.createDataFrame(rows, "k string, v string")
+    assert {tuple(r) for r in csv_round_trip(df, f"{tmp_path}/csv").collect()} == set(rows)

@@ -36,13 +36,13 @@ def _shown(result: DataFrame, order: list, show_rows: int) -> DataFrame:
     return result
 
 
-def bought_next(spark: SparkSession, tables_dir: str, fmt: str = "parquet", show_rows: int = 0) -> DataFrame:
+def bought_next(spark: SparkSession, tables_dir: str, fmt: str = "parquet", show_rows: int = 20) -> DataFrame:
     t = _tables(spark, tables_dir, fmt)
     result = purchases.bought_next(t.transactions, t.customers)
     return _shown(result, [F.col("transaction_id"), F.col("customer_name").asc_nulls_first()], show_rows)
 
 
-def bought_all(spark: SparkSession, tables_dir: str, fmt: str = "parquet", show_rows: int = 0) -> DataFrame:
+def bought_all(spark: SparkSession, tables_dir: str, fmt: str = "parquet", show_rows: int = 20) -> DataFrame:
     t = _tables(spark, tables_dir, fmt)
     result = purchases.bought_all(t.transactions, t.customers)
     return _shown(result, [F.col("customer_id"), F.col("customer_name").asc_nulls_first()], show_rows)
@@ -52,7 +52,7 @@ def high_value_customers(spark: SparkSession, tables_dir: str, fmt: str = "parqu
     return purchases.high_value_customers(*_tables(spark, tables_dir, fmt))
 
 
-def top_products_by_location(spark: SparkSession, tables_dir: str, fmt: str = "parquet", show_rows: int = 0) -> DataFrame:
+def top_products_by_location(spark: SparkSession, tables_dir: str, fmt: str = "parquet", show_rows: int = 20) -> DataFrame:
     t = _tables(spark, tables_dir, fmt)
     result = purchases.top_products_by_location(t.transactions, t.customers)
     return _shown(result, [F.col("location").asc_nulls_first(), F.col("product_name").asc_nulls_first()], show_rows)
@@ -76,14 +76,14 @@ def report_suite(spark: SparkSession, tables_dir: str, fmt: str = "parquet") ->
 
 def conform_products(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     catalog, quarantine = quality.split_products(_tables(spark, tables_dir, fmt).products)
-    base = job_path(spark, "conform_products")
+    base = fresh_path(spark, "conform_products")
     write_table(catalog, f"{base}/catalog", format="parquet")
     write_table(quarantine, f"{base}/quarantine", format="parquet")
     return spark.read.parquet(f"{base}/catalog")
 
 
 def validate_transactions(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
-    _, quarantine = quality.write_validated(*_tables(spark, tables_dir, fmt), job_path(spark, "validate_transactions"))
+    _, quarantine = quality.write_validated(*_tables(spark, tables_dir, fmt), fresh_path(spark, "validate_transactions"))
     return spark.read.parquet(quarantine).select("transaction_id", "received_at", "reason")
 
 

@@ -28,6 +28,7 @@ FORMATS = ("csv", "parquet", "delta")
 # each file a single task.
 CSV_READ_OPTIONS = {
     "header": "true",
+    "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",

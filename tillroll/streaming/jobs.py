@@ -72,22 +72,24 @@ def dedupe_feed(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         first = first_delivery(batch)
-        start = batch.agg(F.min("received_at")).first()[0]
+        # Days and months are those of UTC, as in the sink's folders, whatever zone the driver or session is in.
+        start = batch.agg(F.min(utc_date("received_at"))).first()[0]
         if start is None:
             return
         since = start - dt.timedelta(days=retention_days)
-        months = sorted({(since.date() + dt.timedelta(days=i)).replace(day=1).isoformat() for i in range(retention_days + 1)})
+        months = sorted({(since + dt.timedelta(days=i)).replace(day=1).isoformat() for i in range(retention_days + 1)})
         try:
             earlier = (
                 spark.read.schema(DEDUPED_SCHEMA)
                 .option("basePath", sink)
                 .parquet(f"{sink}/arrival_month={{{','.join(months)}}}")
-                .where((F.col("batch_id") < F.lit(batch_id)) & (F.col("received_at") >= F.lit(since)))
+                .where((F.col("batch_id") < F.lit(batch_id)) & (utc_date("received_at") >= F.lit(since)))
                 .select("transaction_id")
             )
             first = first.join(earlier, "transaction_id", "left_anti")
-        except AnalysisException:
-            pass
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":  # no month of the window is stored yet
+                raise
         write_table(
             first.withColumns(
                 {"arrival_month": F.trunc(utc_date("received_at"), "month"), "batch_id": F.lit(batch_id).cast("long")}
