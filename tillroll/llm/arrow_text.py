@@ -47,3 +47,5 @@ def whole_batches(batches: Iterator[pa.RecordBatch], text_bytes: int) -> Iterato
         step = max(1, int(rows * text_bytes / max(text_bytes, batch.nbytes)))
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step)
+    # Workers live on after a task; what it no longer needs goes back to the system.
+    pa.default_memory_pool().release_unused()
