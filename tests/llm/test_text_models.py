@@ -96,7 +96,7 @@ def test_language_of_held_out_and_odd_texts(spark):
 def test_phrases_agree_with_a_greedy_search():
     sample = b"abracadabra simsalabim"
     texts = ["abra sim", "zzz", "cadabrasala", ""]
-    counted, _ = language.count_phrases(pa.array(texts), (("x", sample),))
+    counted, _ = language.count_phrases(pa.array(texts), language.build_parser((("x", sample),)))
     for text, found in zip(texts, counted[:, 0]):
         phrases, at = 0, 0
         while at < len(text):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -40,12 +41,20 @@ def split_words(texts: pa.Array, *, lower: bool = False) -> Words:
     return Words(encoded.dictionary, codes, starts)
 
 
+def return_memory() -> None:
+    """Give free memory back to the system; workers live on between tasks and operators."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def whole_batches(batches: Iterator[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``text_bytes`` at most; a longer row is a slice of its own."""
+    return_memory()
     for batch in batches:
         rows = max(1, batch.num_rows)
         step = max(1, int(rows * text_bytes / max(text_bytes, batch.nbytes)))
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step)
-    # Workers live on after a task; what it no longer needs goes back to the system.
-    pa.default_memory_pool().release_unused()
+    return_memory()

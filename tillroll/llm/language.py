@@ -9,7 +9,7 @@ by the bits that point to a place in the sample, explains the text best.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -95,18 +95,26 @@ def parse_table(text: bytes, classes: np.ndarray, width: int) -> np.ndarray:
     return table.astype(np.int32).ravel()
 
 
-@lru_cache(maxsize=1)
-def _parser(samples: tuple[tuple[str, bytes], ...]) -> tuple[np.ndarray, int, list[np.ndarray]]:
+class Parser(NamedTuple):
+    """Parse tables of several samples over one numbering of the bytes they use."""
+
+    classes: np.ndarray
+    width: int
+    tables: list[np.ndarray]
+
+
+def build_parser(samples: tuple[tuple[str, bytes], ...]) -> Parser:
+    """The parser of the samples, in their order."""
     seen = sorted(set(b"".join(text for _, text in samples)))
     width = len(seen) + 2
     classes = np.full(256, width - 2, np.int32)
     classes[seen] = np.arange(len(seen))
-    return classes, width, [parse_table(text, classes, width) for _, text in samples]
+    return Parser(classes, width, [parse_table(text, classes, width) for _, text in samples])
 
 
-def count_phrases(texts: pa.Array, samples: tuple[tuple[str, bytes], ...]) -> tuple[np.ndarray, np.ndarray]:
+def count_phrases(texts: pa.Array, parser: Parser) -> tuple[np.ndarray, np.ndarray]:
     """Phrases that each text needs under each sample, and the length parsed."""
-    classes, width, tables = _parser(samples)
+    classes, width, tables = parser
     data, offsets = _clean(texts)
     sizes = np.diff(offsets)
     pieces = -(-sizes // PIECE)
@@ -189,13 +197,14 @@ def identify_language(
     bits = np.array([np.log2(len(text) + 1) for _, text in samples])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parser = build_parser(samples)  # for this task only: it is large, and workers live on
         for batch in whole_batches(batches, 4 << 20):
             texts = batch.column(1)
             letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             best = np.full(len(texts), len(samples))
             score = np.zeros(len(texts))
             if samples:
-                phrases, _ = count_phrases(texts, samples)
+                phrases, _ = count_phrases(texts, parser)
                 cost = phrases * bits
                 best = np.where(letters, cost.argmin(axis=1), len(samples))
                 low = np.sort(cost, axis=1)
