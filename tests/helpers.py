@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("transactions", "customers", "products")
+TABLES = ("transactions", "customers", "products", "customer_versions", "product_prices")
 
 
 def data_dir(name: str) -> str:

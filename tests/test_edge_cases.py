@@ -67,6 +67,12 @@ def test_bought_next_ignores_input_order(tables, spark):
     assert bag(got.collect()) == bag([(1, "Ada"), (7, "Cy"), (9, "Cy"), (15, "Ed")])
 
 
+def test_bought_next_without_arrival_times(tables):
+    tx, customers, _ = tables
+    got = purchases.bought_next(tx.drop("received_at"), customers, "phone", "buds")
+    assert bag(got.collect()) == bag([(1, "Ada"), (7, "Cy"), (9, "Cy"), (15, "Ed")])
+
+
 def test_bought_all(tables):
     tx, customers, _ = tables
     got = purchases.bought_all(tx, customers, ["phone", "laptop"])

@@ -17,14 +17,16 @@ def plan_of(df):
     return out.getvalue()
 
 
-def test_smaller_side_is_broadcast_only_under_the_bound(spark):
+def test_smaller_side_is_broadcast_whole_in_slices(spark):
     big = spark.range(1000).select(F.col("id").alias("k"), (F.col("id") % 7).alias("v"))
-    small = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c")], "k long, name string")
-    joined = join_smaller_broadcast(big, small, "k", max_rows=10)
-    assert "BroadcastHashJoin" in plan_of(joined)
-    assert bag(joined.select("k", "name").collect()) == bag([(1, "a"), (2, "b"), (2, "c")])
-    unbounded = join_smaller_broadcast(big, small, "k", max_rows=1)
-    assert bag(unbounded.select("k", "name").collect()) == bag([(1, "a"), (2, "b"), (2, "c")])
+    small = spark.range(9).select((F.col("id") % 3).alias("k"), F.col("id").alias("name"))
+    expected = bag([(n % 3, n % 3, n) for n in range(9)])
+    for left, right in ((big, small), (small, big)):
+        for slice_rows, joins in ((10, 1), (4, 3)):
+            joined = join_smaller_broadcast(left, right, "k", slice_rows=slice_rows)
+            plan = plan_of(joined)
+            assert plan.count("BroadcastHashJoin") == joins and "SortMergeJoin" not in plan
+            assert bag(joined.select("k", "v", "name").collect()) == expected
 
 
 def test_enrich_adds_only_missing_columns(spark):

@@ -36,6 +36,9 @@ SCHEMAS = {
     "join_left_enrich": "customer_id bigint, customer_name string, location string",
     "join_price_lookup": "transaction_id bigint, customer_id bigint, product_name string, catalog_name string, product_id bigint, price_text string",
     "late_arrivals": "transaction_id bigint, customer_id bigint, transaction_date date, received_at timestamp, days_late int",
+    "customer_history": "customer_id bigint, customer_name string, join_date date, location string, valid_from timestamp, valid_to timestamp",
+    "build_sales_fact": "transaction_id bigint, customer_id bigint, product_name string, transaction_date date, location string, price decimal(18,2)",
+    "price_change_effect": "product_name string, changed_on date, old_price decimal(18,2), new_price decimal(18,2), units_before bigint, units_after bigint",
     "latest_customer_record": "customer_id bigint, customer_name string, join_date date, location string",
     "monthly_spend_by_location": "month date, location string, total decimal(28,2), n bigint",
     "next_product_probabilities": "product_name string, next_product_name string, n bigint, probability double",

@@ -24,7 +24,15 @@ def skewed_rows():
 
 def test_a_third_of_the_rows_is_heavy(spark):
     df = spark.createDataFrame(skewed_rows(), SCHEMA)
-    assert heavy_keys(df, "customer_id", min_split_rows=10) == [7]
+    assert [r.heavy_key for r in heavy_keys(df, "customer_id", split_rows=50).collect()] == [7]
+
+
+def test_every_heavy_key_is_split(spark):
+    df = spark.createDataFrame(skewed_rows(), SCHEMA).repartition(6)
+    plain = with_next(df, "customer_id", PURCHASE_ORDER, ["transaction_id"])
+    split = with_next(df, "customer_id", PURCHASE_ORDER, ["transaction_id"], chunk=purchase_chunks(id_block=16), split_rows=2)
+    assert heavy_keys(df, "customer_id", 2).count() == df.select("customer_id").distinct().count()
+    assert bag(split.collect()) == bag(plain.collect())
 
 
 def test_split_sequence_equals_plain_window(spark):

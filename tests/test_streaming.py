@@ -152,8 +152,18 @@ def test_daily_counts_close_days_after_the_allowance(spark, base, tables):
     assert all(r.purchase_day < last_day - dt.timedelta(days=1) for r in got)
 
 
-def test_records_for_closed_days_are_dropped(spark, base, tables):
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Asia/Tokyo"])
+def test_records_for_closed_days_are_dropped(spark, base, tables, zone):
     _, customers = tables
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        check_closed_days(spark, base, customers)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def check_closed_days(spark, base, customers):
     day = dt.date(2024, 5, 1)
     first = [
         (1, 1, "phone", day, dt.datetime(2024, 5, 1, 10)),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import preview
-from tillroll.plans import baskets, estimates, profiles, purchases, quality, storage, table_ops
+from tillroll.plans import baskets, estimates, history, profiles, purchases, quality, storage, table_ops
 from tillroll.plans.recommend import recommend_products as _recommend
 from tillroll.sinks.writers import write_table
 from tillroll.sources.readers import read_table
@@ -342,3 +342,33 @@ def sample_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return estimates.approx_top_products(_tables(spark, tables_dir).transactions)
+
+
+# --- as of the purchase day ------------------------------------------------------
+
+
+def _extra(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return read_table(spark, table_path(tables_dir, name, "parquet"), "parquet")
+
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.customer_history(_extra(spark, tables_dir, "customer_versions"))
+
+
+def build_sales_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the priced purchases and, in a folder of their own, those without a price; return the priced ones."""
+    sales = history.price_purchases(
+        _tables(spark, tables_dir).transactions,
+        _extra(spark, tables_dir, "product_prices"),
+        _extra(spark, tables_dir, "customer_versions"),
+    )
+    path = fresh_path(spark, "sales_fact")
+    marked = sales.withColumn("priced", F.col("price").isNotNull())
+    write_table(marked, path, format="parquet", mode="errorifexists", partition_by=["priced"])
+    return spark.read.schema(marked.schema).parquet(path).where("priced").drop("priced")
+
+
+def price_change_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.price_change_effect(
+        _tables(spark, tables_dir).transactions, _extra(spark, tables_dir, "product_prices")
+    )

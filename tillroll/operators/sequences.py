@@ -5,11 +5,9 @@ one task.  When one customer holds a large share of all purchases (a reseller
 account), that task would hold a large share of the data.  ``with_next``
 therefore splits the rows of heavy keys into ordered chunks:
 
-1. Count rows per key (partial aggregation, so the count is cheap) and take
-   the keys holding more than ``split_share`` of all rows or more than
-   ``split_rows`` rows, at most ``max_split_keys`` of them.  This bounded
-   list becomes a literal set in the plan; when it is empty the plan is a
-   plain window.
+1. Count rows per key (combined map-side) and keep the keys with more than
+   ``split_rows`` rows.  Of N rows at most N / split_rows keys can be that
+   heavy, so this list stays small and is joined by broadcast.
 2. Give each row of a heavy key a chunk id made of ``chunk`` expressions
    that never decrease along the ordering (for purchases: the day and a
    block of transaction ids).  Light keys have a single chunk.
@@ -33,13 +31,8 @@ from pyspark.sql import functions as F
 # on all three still have one order.
 PURCHASE_ORDER = ("transaction_date", "transaction_id", "received_at", "product_name")
 
-# Heavy keys are split when they hold more than this share of all rows ...
-SPLIT_SHARE = 0.02
-# ... or more rows than this, and at most this many keys are split.
+# Keys with more rows than this are split.
 SPLIT_ROWS = 1_000_000
-MAX_SPLIT_KEYS = 10_000
-# Keys with fewer rows than this are never worth splitting.
-MIN_SPLIT_ROWS = 1_000
 # Transaction ids per chunk of a heavy customer's day.
 ID_BLOCK = 1 << 20
 
@@ -64,37 +57,10 @@ def _zero_for(dtype: str) -> Column:
     return F.lit(0).cast(dtype)
 
 
-def heavy_keys(
-    df: DataFrame,
-    key: str,
-    *,
-    split_share: float = SPLIT_SHARE,
-    split_rows: int = SPLIT_ROWS,
-    max_split_keys: int = MAX_SPLIT_KEYS,
-    min_split_rows: int = MIN_SPLIT_ROWS,
-) -> list:
-    """Keys holding more than ``split_share`` of the rows or more than ``split_rows`` rows, largest first.
-
-    One job: rows are counted per key (combined map-side), and the total
-    and the largest candidates come back together; at most
-    ``max_split_keys`` keys, none below ``min_split_rows`` unless
-    ``split_rows`` is lower still.
-    """
-    floor = min(split_rows, min_split_rows)
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    largest = (
-        counts.where(F.col("_rows") > F.lit(floor))
-        .orderBy(F.col("_rows").desc())
-        .limit(max_split_keys)
-        .select(F.col(key).alias("_key"), "_rows", F.lit(False).alias("_total"))
-    )
-    total = counts.agg(F.sum("_rows").alias("_rows")).select(
-        F.lit(None).cast(dict(df.dtypes)[key]).alias("_key"), F.coalesce("_rows", F.lit(0)).alias("_rows"), F.lit(True).alias("_total")
-    )
-    rows = largest.unionByName(total).collect()
-    n = sum(r["_rows"] for r in rows if r["_total"])
-    threshold = min(split_rows, max(min_split_rows, int(split_share * n)))
-    return [r["_key"] for r in rows if not r["_total"] and r["_rows"] > threshold]
+def heavy_keys(df: DataFrame, key: str, split_rows: int = SPLIT_ROWS) -> DataFrame:
+    """The keys with more than ``split_rows`` rows, in one column ``heavy_key``; a null key counts as one."""
+    counts = df.groupBy(F.col(key).alias("heavy_key")).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.where(F.col("_rows") > F.lit(split_rows)).select("heavy_key")
 
 
 def with_next(
@@ -105,9 +71,7 @@ def with_next(
     *,
     prefix: str = "next_",
     chunk: Sequence[Column] | None = None,
-    split_share: float = SPLIT_SHARE,
     split_rows: int = SPLIT_ROWS,
-    max_split_keys: int = MAX_SPLIT_KEYS,
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``columns``: its value on the next row of the same key.
 
@@ -115,32 +79,24 @@ def with_next(
     a null ``key`` form one group of their own.  The last row of a group gets
     nulls.  ``chunk`` gives expressions that never decrease along ``order``
     and are never null; with it, heavy keys (see :func:`heavy_keys`) are
-    processed in parallel chunks (see the module notes).  Without it, or
-    when no key is heavy, this is a plain window ``lead``.
+    processed in parallel chunks (see the module notes).  Without it this is
+    a plain window ``lead``.
     """
     order = list(order)
     columns = list(columns)
     sort = [F.col(c).asc_nulls_first() for c in order]
     outputs = [prefix + c for c in columns]
 
-    heavy = (
-        heavy_keys(df, key, split_share=split_share, split_rows=split_rows, max_split_keys=max_split_keys)
-        if chunk
-        else []
-    )
-    if not heavy:
+    if chunk is None:
         w = Window.partitionBy(key).orderBy(*sort)
         return df.select("*", *[F.lead(c).over(w).alias(o) for c, o in zip(columns, outputs)])
 
     dtypes = dict(df.dtypes)
-    heavy_values = [k for k in heavy if k is not None]
-    is_heavy = F.col(key).isin(heavy_values) if heavy_values else F.lit(False)
-    if len(heavy_values) < len(heavy):
-        is_heavy = is_heavy | F.col(key).isNull()
-    is_heavy = F.coalesce(is_heavy, F.lit(False))
-
+    heavy = heavy_keys(df, key, split_rows).withColumn("_heavy", F.lit(True))
+    marked = df.join(F.broadcast(heavy), F.col(key).eqNullSafe(F.col("heavy_key")), "left")
+    is_heavy = F.col("_heavy").isNotNull()
     chunk_names = [f"_chunk{i}" for i in range(len(chunk))]
-    flagged = df.select(
+    flagged = marked.select(
         *df.columns,
         is_heavy.alias("_heavy"),
         F.coalesce(F.col(key), _zero_for(dtypes[key])).alias("_k"),

@@ -15,14 +15,15 @@ from tillroll.plans.common import BOOK, BUDS, CATALOG_CTE, PHONE, known_buyers,
 def purchase_sequence(transactions: DataFrame, columns: Sequence[str] = ("product_name",), *, split_rows: int | None = None) -> DataFrame:
     """Transactions of known customers, each with ``next_<c>`` from the customer's next purchase.
 
-    Order: purchase day (unknown days first), transaction id, arrival time.
+    Order: purchase day (unknown days first), transaction id, arrival time
+    (where the table has one), product name.
     Heavy customers are processed in parallel chunks (see ``with_next``).
     """
     kwargs = {} if split_rows is None else {"split_rows": split_rows}
     return with_next(
         known_buyers(transactions),
         "customer_id",
-        PURCHASE_ORDER,
+        [c for c in PURCHASE_ORDER if c in transactions.columns],
         list(columns),
         chunk=purchase_chunks(),
         **kwargs,
@@ -45,7 +46,7 @@ def bought_next(
     since that would change which purchase comes next.
     """
     seq = purchase_sequence(
-        transactions.select("transaction_id", "customer_id", "product_name", "transaction_date", "received_at"),
+        transactions.select("customer_id", *[c for c in PURCHASE_ORDER if c in transactions.columns]),
         split_rows=split_rows,
     )
     hits = seq.where((F.col("product_name") == F.lit(first)) & (F.col("next_product_name") == F.lit(then)))

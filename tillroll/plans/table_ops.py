@@ -87,8 +87,7 @@ FROM transactions t JOIN customers c ON c.customer_id = t.customer_id
 def join_broadcast(transactions: DataFrame, customers: DataFrame, product: str = BUDS) -> DataFrame:
     """``(transaction_id, customer_name)`` of purchases of ``product``, joined with the smaller side broadcast.
 
-    The smaller side is found by counting both, and is broadcast only below a
-    fixed row bound; above it the join shuffles.
+    A smaller side of many rows is broadcast slice by slice.
     """
     purchases = transactions.where(F.col("product_name") == F.lit(product)).select("transaction_id", "customer_id")
     names = customers.select("customer_id", "customer_name")
@@ -275,8 +274,3 @@ WITH {CATALOG_CTE}
 SELECT p.product_id, p.price AS price_text, c.price
 FROM products p JOIN catalog c ON c.product_id = p.product_id
 """
-
-
-def price_list(products: DataFrame) -> DataFrame:
-    """``(product_name, price)`` per catalogue row (re-exported for report authors)."""
-    return catalog_prices(products)

@@ -206,14 +206,15 @@ def count_daily_sales(
     stream = read_feed(spark, feed, max_files_per_trigger=max_files_per_trigger)
     dated = (
         stream.where(F.col("transaction_date").isNotNull() & (F.col("transaction_date") <= utc_date("received_at")))
-        .withColumn("purchase_time", F.col("transaction_date").cast("timestamp"))
+        # Midnight UTC of the purchase day, as windows are laid in UTC whatever the session's zone.
+        .withColumn("purchase_time", F.timestamp_seconds(F.unix_date("transaction_date") * 86400))
         .withWatermark("purchase_time", lateness)
     )
     daily = (
         dated.join(customers.select("customer_id", "location"), "customer_id")
         .groupBy(F.window("purchase_time", "1 day").alias("day"), "location")
         .agg(F.count(F.lit(1)).alias("purchases"))
-        .select(F.to_date(F.col("day.start")).alias("purchase_day"), "location", "purchases")
+        .select(utc_date("day.start").alias("purchase_day"), "location", "purchases")
     )
     return run_query(daily.writeStream.format("parquet").outputMode("append"), checkpoint, available_now=available_now, path=sink)
 
@@ -229,6 +230,8 @@ ALERT_SCHEMA = StructType(
         StructField("received_at", TimestampType()),
     ]
 )
+# Python code gets times as microseconds, because pandas would show them in local time.
+_ALERT_ROWS = "customer_id long, transaction_id long, received_us long"
 _ALERT_STATE = StructType([StructField("cents", LongType()), StructField("alerted", LongType())])
 
 
@@ -264,7 +267,7 @@ def alert_high_spenders(
     limit = int(round(threshold * 100))
     stream = read_feed(spark, feed, max_files_per_trigger=max_files_per_trigger).where(F.col("customer_id").isNotNull())
     valued = stream.join(_cents_per_name(products), "product_name", "left").select(
-        "customer_id", "transaction_id", "received_at", F.coalesce(F.col("cents"), F.lit(0)).alias("cents")
+        "customer_id", "transaction_id", F.unix_micros("received_at").alias("received_us"), F.coalesce(F.col("cents"), F.lit(0)).alias("cents")
     )
 
     def step(key, batches, state):
@@ -274,21 +277,21 @@ def alert_high_spenders(
                 pass
             return
         rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["received_at", "transaction_id"], kind="stable")
+        rows = rows.sort_values(["received_us", "transaction_id"], kind="stable")
         running = cents + rows["cents"].cumsum()
         over = running[running > limit]
         if len(over):
             hit = rows.loc[over.index[0]]
             state.update((int(running.loc[over.index[0]]), 1))
             yield pd.DataFrame(
-                {"customer_id": [key[0]], "transaction_id": [int(hit["transaction_id"])], "received_at": [hit["received_at"]]}
+                {"customer_id": [key[0]], "transaction_id": [int(hit["transaction_id"])], "received_us": [int(hit["received_us"])]}
             )
         else:
             state.update((int(running.iloc[-1]) if len(running) else cents, 0))
 
     alerts = valued.groupBy("customer_id").applyInPandasWithState(
-        step, ALERT_SCHEMA, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+        step, _ALERT_ROWS, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout
+    ).select("customer_id", "transaction_id", F.timestamp_micros("received_us").alias("received_at"))
     return run_query(alerts.writeStream.format("parquet").outputMode("append"), checkpoint, available_now=available_now, path=sink)
 
 
@@ -300,6 +303,7 @@ FLAG_SCHEMA = StructType(
         StructField("next_received_at", TimestampType()),
     ]
 )
+_FLAG_ROWS = "customer_id long, transaction_id long, next_transaction_id long, next_received_us long"
 _FLAG_STATE = StructType([StructField("product_name", StringType()), StructField("transaction_id", LongType())])
 
 
@@ -323,10 +327,10 @@ def flag_bought_next(
     next_transaction_id, next_received_at)``.
     """
     stream = read_feed(spark, feed, max_files_per_trigger=max_files_per_trigger).where(F.col("customer_id").isNotNull())
-    records = stream.select("customer_id", "transaction_id", "product_name", "received_at")
+    records = stream.select("customer_id", "transaction_id", "product_name", F.unix_micros("received_at").alias("received_us"))
 
     def step(key, batches, state):
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "transaction_id"], kind="stable")
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(["received_us", "transaction_id"], kind="stable")
         prev_product, prev_id = state.get if state.exists else (None, None)
         products = [prev_product] + rows["product_name"].tolist()
         ids = [prev_id] + rows["transaction_id"].tolist()
@@ -340,11 +344,16 @@ def flag_bought_next(
                     "customer_id": [key[0]] * len(hits),
                     "transaction_id": [ids[i - 1] for i in hits],
                     "next_transaction_id": [ids[i] for i in hits],
-                    "next_received_at": [rows["received_at"].iloc[i - 1] for i in hits],
+                    "next_received_us": [rows["received_us"].iloc[i - 1] for i in hits],
                 }
             )
 
     flags = records.groupBy("customer_id").applyInPandasWithState(
-        step, FLAG_SCHEMA, _FLAG_STATE, "append", GroupStateTimeout.NoTimeout
+        step, _FLAG_ROWS, _FLAG_STATE, "append", GroupStateTimeout.NoTimeout
+    ).select(
+        "customer_id",
+        "transaction_id",
+        "next_transaction_id",
+        F.timestamp_micros("next_received_us").alias("next_received_at"),
     )
     return run_query(flags.writeStream.format("parquet").outputMode("append"), checkpoint, available_now=available_now, path=sink)
