@@ -128,3 +128,12 @@ def test_copied_and_edited_benchmark_items_are_found(spark):
     assert decontaminate.drop_contaminated(docs, benchmark).count() == 4
     assert decontaminate.find_contamination(docs, benchmark.where(F.lit(False))).count() == 0
     assert decontaminate.find_contamination(docs.limit(0), benchmark).count() == 0
+
+
+def test_many_edited_copies_are_found_beside_one_exact_copy(spark):
+    item = "which of the seven northern rivers carries most water into the shallow inland sea every spring season"
+    edited = item.replace("water", "gravel")
+    docs = documents(spark, [item, *[f"{n} {edited}" for n in range(20)], "which of the seven keys fits"])
+    benchmark = spark.createDataFrame([(5, item)], "item_id long, text string")
+    found = decontaminate.find_contamination(docs, benchmark)
+    assert sorted(row.doc_id for row in found.collect()) == list(range(21))

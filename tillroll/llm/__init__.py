@@ -2,7 +2,7 @@
 
 - ``scoring``        hidden Markov language model: training and exact text probability
 - ``exact_dedup``    exact duplicates by length, prefix hash, then full hash
-- ``decontaminate``  benchmark passages in documents, by rare seeds and local alignment
+- ``decontaminate``  benchmark passages in documents, by shared seeds and local alignment
 - ``pii``            personal data spans: generators, boosted trees, calibrated thresholds
 - ``warc``           web archives: writing captures, reading them back as nested rows
 - ``bpe``            byte-pair encoding with bounded lookahead, and streaming decoding

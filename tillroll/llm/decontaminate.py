@@ -1,9 +1,9 @@
 """Benchmark passages in training documents.
 
-Rare word n-grams of the benchmark items are the seeds: a document that holds
-one is a candidate for that item.  A local alignment (Smith-Waterman, word by
-word) of the item with the text around the seed then tells how much of the
-item is there, edited or paraphrased words allowed for.
+Word n-grams of the benchmark items are the seeds: a document that holds one,
+however common, is a candidate for that item.  A local alignment
+(Smith-Waterman, word by word) of the item with the text around the seed then
+tells how much of the item is there, edited or paraphrased words allowed for.
 """
 
 from __future__ import annotations
@@ -103,35 +103,6 @@ def _read_items(texts: list[str], seed_words: int) -> Items:
     return Items(each, flat[order], item_of[order])
 
 
-def _rare_seeds(docs: DataFrame, items: Items, seed_words: int, common_share: float) -> Items:
-    """The items with their rare seeds only, by a count over all documents.
-
-    A seed is common if more than ``common_share`` of the documents hold it,
-    unless the item's rarest seed is nearly as frequent: a passage that was
-    copied very often keeps its seeds.
-    """
-    wanted = np.unique(items.seeds)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(wanted), np.int64)
-        for batch in whole_batches(batches, 4 << 20):
-            place, text, *_ = _find_seeds(batch.column(0), wanted, seed_words)
-            once = np.unique(text * max(1, len(wanted)) + place) % max(1, len(wanted))
-            total += np.bincount(once, minlength=len(wanted))
-        held = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(wanted[held]), pa.array(total[held])], names=["seed", "held"])
-
-    counted = docs.select("text").mapInArrow(count, "seed long, held long").groupBy("seed").agg(F.sum("held"))
-    held = np.zeros(len(wanted))
-    for seed, total in counted.collect():
-        held[np.searchsorted(wanted, seed)] = total
-    frequency = held[np.searchsorted(wanted, items.seeds)]
-    rarest = np.full(len(items.words), np.inf)
-    np.minimum.at(rarest, items.item_of[frequency > 0], frequency[frequency > 0])
-    rare = (frequency > 0) & (frequency <= np.maximum(common_share * docs.count(), 3 * rarest[items.item_of]))
-    return Items(items.words, items.seeds[rare], items.item_of[rare])
-
-
 def _align_batch(texts: pa.Array, items: Items, seed_words: int, least_score: float) -> list[tuple[int, int, float]]:
     """Text, item and score of every aligned passage in a batch."""
     wanted, first = np.unique(items.seeds, return_index=True)
@@ -149,6 +120,8 @@ def _align_batch(texts: pa.Array, items: Items, seed_words: int, least_score: fl
         passage = numbers[
             max(words.starts[row], place_in_text - length) : min(words.starts[row + 1], place_in_text + 2 * length)
         ]
+        if np.isin(items.words[item], passage).sum() / length < least_score:
+            continue  # no alignment matches more words than occur in the passage
         score = alignment_score(items.words[item], passage)
         if score >= max(least_score, best.get((row, item), 0.0)):
             best[row, item] = score
@@ -164,7 +137,6 @@ def find_contamination(
     item_id_col: str = "item_id",
     item_text_col: str = "text",
     seed_words: int = 4,
-    common_share: float = 1e-3,
     least_score: float = 0.5,
     items_per_block: int = 20_000,
 ) -> DataFrame:
@@ -186,7 +158,7 @@ def find_contamination(
     found = docs.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
         chosen = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        items = _rare_seeds(texts, _read_items([row.text for row in chosen], seed_words), seed_words, common_share)
+        items = _read_items([row.text for row in chosen], seed_words)
         found = found.union(_aligned(texts, items, [row.item_id for row in chosen], schema, seed_words, least_score))
     return found
 
