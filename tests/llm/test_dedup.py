@@ -1,6 +1,7 @@
 import hashlib
 import random
 
+import pytest
 from tests.llm.helpers import ODD, documents
 
 from tillroll.llm import simhash
@@ -36,6 +37,15 @@ def test_dropping_exact_duplicates_keeps_columns(spark):
     assert drop_exact_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("drop", [drop_exact_duplicates, simhash.drop_near_duplicates])
+def test_one_row_of_each_group_stays_whatever_its_id(spark, drop):
+    same, other, third = (f"{word} " * 9 for word in ("same", "other", "third"))
+    rows = [(1, same), (1, same), (2, other), (2, third), (3, other), (1, other), (None, same), (None, "alone"), (None, "alone")]
+    kept = drop(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(row.text for row in kept) == sorted([same, other, third, "alone"])
+    assert {row.doc_id for row in kept if row.text == same} == {1}
+
+
 def test_anchors_cover_every_near_pair():
     rng = random.Random(1)
     near = simhash.anchor_offsets(22, 2)

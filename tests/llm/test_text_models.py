@@ -59,6 +59,16 @@ def test_base_scores_agree_with_counting(spark):
     assert by_id(scoring.score_texts(docs, scoring.train(empty, states=2, classes=64)))[0].train_tokens == 0
 
 
+def test_rows_that_share_an_id_or_have_none_are_scored_by_themselves(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "FREQUENT_SHARE", 1.0)  # every word takes the path of rare ones
+    rare = "seldom heard words"
+    model = scoring.train(documents(spark, ["word word", rare]), states=2, classes=64)
+    rows = [(1, rare), (1, rare), (1, "word"), (None, rare), (2, rare)]
+    found = scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
+    assert sorted(row.n_known for row in found) == [2, 4, 4, 4, 4]
+    assert len({round(row.score, 6) for row in found}) == 2
+
+
 @pytest.fixture(scope="module")
 def vocabulary_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -137,3 +147,14 @@ def test_many_edited_copies_are_found_beside_one_exact_copy(spark):
     benchmark = spark.createDataFrame([(5, item)], "item_id long, text string")
     found = decontaminate.find_contamination(docs, benchmark)
     assert sorted(row.doc_id for row in found.collect()) == list(range(21))
+
+
+def test_filters_judge_every_row_by_its_own_text(spark):
+    item = "which of the seven northern rivers carries most water into the shallow inland sea every spring season"
+    rows = [(None, item), (None, ENGLISH), (None, "123"), (1, item), (1, ENGLISH), (1, "123")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, item)], "item_id long, text string")
+    clean = decontaminate.drop_contaminated(docs, benchmark)
+    assert sorted(row.text for row in clean.collect()) == ["123", "123", ENGLISH, ENGLISH]
+    known = language.drop_undetermined(docs, (("en", ENGLISH.encode()),))
+    assert sorted(row.text for row in known.collect()) == sorted([item, ENGLISH] * 2)

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tillroll.llm.arrow_text import Words, split_words, whole_batches
-from tillroll.llm.storage import without_rows
+from tillroll.llm.storage import keyed_rows, without_rows
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -183,6 +183,7 @@ def _aligned(
     return texts.mapInArrow(align, schema)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    return without_rows(docs, find_contamination(docs, benchmark, id_col=id_col, **options), id_col)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """The documents that hold no benchmark item; their ids play no part."""
+    rows, row_col = keyed_rows(docs)
+    return without_rows(rows, find_contamination(rows, benchmark, **options, id_col=row_col), row_col)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.storage import stored, without_rows
+from tillroll.llm.storage import keyed_rows, stored, without_rows
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -98,6 +98,11 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with one row of each group of equal texts: that with the largest id."""
-    found = exact_duplicates(docs, id_col=id_col, text_col=text_col)
-    return without_rows(docs, found.where(~F.col("kept")), id_col)
+    """The documents with one row of each group of equal texts: one with the largest id.
+
+    Ids can be null or repeated; a row with a null id stays only if no equal text has another.
+    """
+    rows, row_col = keyed_rows(docs)
+    ranked = rows.select(F.struct(F.col(id_col).alias("id"), F.col(row_col).alias("row")).alias("rank"), F.col(text_col).alias("text"))
+    found = exact_duplicates(ranked, id_col="rank", text_col="text")
+    return without_rows(rows, found.where(~F.col("kept")).select(F.col("rank.row").alias(row_col)), row_col)

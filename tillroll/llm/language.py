@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrow_text import whole_batches
-from tillroll.llm.storage import without_rows
+from tillroll.llm.storage import keyed_rows, without_rows
 
 #: The value for texts without any letter.
 UNDETERMINED = "und"
@@ -220,7 +220,8 @@ def identify_language(
     return found.withColumnRenamed("id", id_col)
 
 
-def drop_undetermined(docs: DataFrame, samples: tuple[tuple[str, bytes], ...], *, id_col: str = "doc_id") -> DataFrame:
-    """The documents that are in one of the known languages."""
-    found = identify_language(docs, samples, id_col=id_col)
-    return without_rows(docs, found.where(F.col("lang_pred") == UNDETERMINED), id_col)
+def drop_undetermined(docs: DataFrame, samples: tuple[tuple[str, bytes], ...], *, text_col: str = "text") -> DataFrame:
+    """The documents that are in one of the known languages; their ids play no part."""
+    rows, row_col = keyed_rows(docs)
+    found = identify_language(rows, samples, id_col=row_col, text_col=text_col)
+    return without_rows(rows, found.where(F.col("lang_pred") == UNDETERMINED), row_col)

@@ -246,7 +246,7 @@ def score_texts(docs: DataFrame, model: Model, *, id_col: str = "doc_id", text_c
     Scores are base-10 logs of the text's probability: ``base_score`` from
     word counts alone, each plus one, ``score`` from the whole model.  All
     words never seen in training count as one further word.  Null and blank
-    texts consist of an end alone.  Ids must be unique.
+    texts consist of an end alone.  Ids can be null or repeated.
     """
     classes = len(model.class_mass)
     chain, log_mass = model.chain, np.log10(model.class_mass)
@@ -289,15 +289,16 @@ def score_texts(docs: DataFrame, model: Model, *, id_col: str = "doc_id", text_c
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {id_type}, n_tokens long, n_frequent long, frequent_part double, model_part double, rare array<long>"
-    scored = stored(rows.mapInArrow(score, schema), "text-scores")
+    numbered = rows.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id())
+    scored = stored(numbered, "text-scores")
     rare = (
-        scored.select("id", F.explode("rare").alias("word"))
+        scored.select("row", F.explode("rare").alias("word"))
         .join(model.words.where(F.col("seen") < least).select("word", "seen"), "word")
-        .groupBy("id")
+        .groupBy("row")
         .agg(F.sum(F.log10(F.col("seen") + 1)).alias("rare_part"), F.count("*").alias("n_rare"))
     )
     word_part = F.col("frequent_part") + F.coalesce("rare_part", F.lit(0.0))
-    return scored.drop("rare").join(rare, "id", "left").select(
+    return scored.drop("rare").join(rare, "row", "left").select(
         F.col("id").alias(id_col),
         "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrow_text import whole_batches
 from tillroll.llm.components import connected_components
-from tillroll.llm.storage import stored, without_rows
+from tillroll.llm.storage import keyed_rows, stored, without_rows
 
 SEED = 42
 
@@ -150,7 +150,16 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents with one of each group of near duplicates: that with the smallest id."""
-    found = near_duplicates(docs, id_col=id_col, **options)
-    return without_rows(docs, found.where(F.col(id_col) != F.col("component_id")), id_col)
+def drop_near_duplicates(
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options
+) -> DataFrame:
+    """The documents with one of each group of near duplicates: one with the smallest id.
+
+    Ids can be null or repeated; a row with a null id stays only if no near duplicate has another.
+    """
+    rows, row_col = keyed_rows(docs)
+    rank = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(row_col).alias("row"))
+    ranked = rows.select(rank.alias("rank"), F.col(text_col).alias("text"))
+    found = near_duplicates(ranked, id_col="rank", text_col="text", **options)
+    dropped = found.where(F.col("rank.row") != F.col("component_id.row"))
+    return without_rows(rows, dropped.select(F.col("rank.row").alias(row_col)), row_col)

@@ -3,25 +3,37 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillroll.workspace import fresh_path
+from tillroll.workspace import fresh_name, fresh_path
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write a DataFrame once under the shared folder and read it back.
 
     Later reads start from the files, so a lost executor costs one file read
     and not a recomputation of everything before.
     """
     path = fresh_path(df.sparkSession, "llm", name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def without_rows(docs: DataFrame, dropped: DataFrame, id_col: str) -> DataFrame:
-    """The documents whose id is not in ``dropped``.
+def keyed_rows(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents, written with a number of their own for every row, and the name of that column.
 
-    The ids are written first, so that Spark knows their size and only moves
-    the texts when the list is too long to broadcast.
+    Ids can be null or repeated; the number tells any two rows apart, and since
+    it is stored, every later read finds it on the same row.
     """
-    return docs.join(stored(dropped.select(id_col), "dropped-ids"), id_col, "left_anti").select(*docs.columns)
+    row_col = fresh_name("row")
+    numbered = docs.withColumn(row_col, F.monotonically_increasing_id())
+    return stored(numbered, "keyed-rows", compression="zstd"), row_col
+
+
+def without_rows(rows: DataFrame, dropped: DataFrame, row_col: str) -> DataFrame:
+    """The rows of ``keyed_rows`` whose number is not in ``dropped``, without their numbers.
+
+    The numbers are written first, so that Spark knows their size and only
+    moves the texts when the list is too long to broadcast.
+    """
+    return rows.join(stored(dropped.select(row_col), "dropped-rows"), row_col, "left_anti").drop(row_col)
