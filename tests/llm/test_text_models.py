@@ -2,6 +2,7 @@ import math
 import os
 from itertools import product
 
+import corpus_pipeline
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -158,3 +159,11 @@ def test_filters_judge_every_row_by_its_own_text(spark):
     assert sorted(row.text for row in clean.collect()) == ["123", "123", ENGLISH, ENGLISH]
     known = language.drop_undetermined(docs, (("en", ENGLISH.encode()),))
     assert sorted(row.text for row in known.collect()) == sorted([item, ENGLISH] * 2)
+
+
+def test_documents_without_any_language_label_stay(spark):
+    rows = [(1, ENGLISH, None), (2, "東京", None), (3, "123 ...", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {row.doc_id for row in kept.collect()} == {1, 2}

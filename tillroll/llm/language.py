@@ -221,7 +221,12 @@ def identify_language(
 
 
 def drop_undetermined(docs: DataFrame, samples: tuple[tuple[str, bytes], ...], *, text_col: str = "text") -> DataFrame:
-    """The documents that are in one of the known languages; their ids play no part."""
+    """The documents that are in one of the known languages; their ids play no part.
+
+    Without samples no language is known, and every text with a letter stays.
+    """
+    if not samples:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     rows, row_col = keyed_rows(docs)
     found = identify_language(rows, samples, id_col=row_col, text_col=text_col)
     return without_rows(rows, found.where(F.col("lang_pred") == UNDETERMINED), row_col)
