@@ -30,12 +30,16 @@ WINDOW = 20
 #: window of random characters of the class practically always exceeds.
 CLASSES = (("^[0-9A-Fa-f]+$", 2.8), ("^[A-Za-z0-9+/_=-]+$", 3.5))
 
+#: A word in a path: in one case or with capitals at the start of its parts, few digits at its end.
+PATH_WORD = "(?:(?:[A-Z]{0,4}[a-z]{2,}+)++|[A-Z]++|[a-z])?[0-9]{0,4}+"
+
 #: Harmless strings: words and numbers alone, words joined by marks, paths, UUIDs.
+#: Random keys hold slashes too, so a string with one must consist of words.
 ALLOWED = (
-    "^[A-Za-z+/_=-]+$",
+    "^[A-Za-z+_=-]+$",
     "^[0-9+/_=-]+$",
-    "^(?:[A-Za-z]*[+/_=-]+)*[A-Za-z]*[0-9]{0,4}$",
-    "^/?(?:[A-Za-z0-9_-]{1,19}/)+[A-Za-z0-9_-]{0,19}$",
+    "^(?:[A-Za-z]*[+_=-]+)*[A-Za-z]*[0-9]{0,4}$",
+    f"^(?:{PATH_WORD}[+/_=-]++)*+{PATH_WORD}$",
     "^[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
 )
 
