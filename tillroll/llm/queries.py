@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, decontaminate, exact_dedup, html_text, language, pii, scoring, secrets, simhash, warc
+from tillroll.llm import (
+    bpe,
+    collocations,
+    decontaminate,
+    exact_dedup,
+    html_text,
+    language,
+    near_vectors,
+    pii,
+    scoring,
+    secrets,
+    simhash,
+    warc,
+)
 from tillroll.llm.spans import written
 from tillroll.workspace import fresh_path
 
@@ -120,3 +133,13 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontaminate.find_contamination(
         _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
     )
+
+
+def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings that point in nearly the same direction."""
+    return near_vectors.near_vectors(_table(spark, tables_dir, "embeddings"), least_cosine=0.95)
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"), min_count=100, per_language=2000)
