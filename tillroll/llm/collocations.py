@@ -243,9 +243,12 @@ def _counted(docs: DataFrame, lengths: range, parts: np.ndarray | None, min_coun
 
     texts = docs.select("lang", "text")
     runs = texts.mapInArrow(count, "lang string, phrase string, count long")
+    # Each phrase crosses once, as its first two words and the rest.
     prefix = F.substring_index("phrase", " ", 2)
-    merged = runs.withColumn("prefix", prefix).repartition("lang", "prefix").groupBy("lang", "prefix", "phrase")
-    return merged.agg(F.sum("count").alias("count")).where(F.col("count") >= min_count).drop("prefix")
+    rest = F.substr("phrase", F.char_length(prefix) + 1)
+    parted = runs.select("lang", prefix.alias("prefix"), rest.alias("rest"), "count").repartition("lang", "prefix")
+    merged = parted.groupBy("lang", "prefix", "rest").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    return merged.select("lang", F.concat("prefix", "rest").alias("phrase"), "count")
 
 
 def _written(runs: Iterator[tuple[str, list[str], list[int]]]) -> Iterator[pa.RecordBatch]:

@@ -38,7 +38,7 @@ PATH_WORD = "(?:(?:[A-Z]{0,4}[a-z]{2,}+)++|[A-Z]++|[a-z])?[0-9]{0,4}+"
 ALLOWED = (
     "^[A-Za-z+_=-]+$",
     "^[0-9+/_=-]+$",
-    "^(?:[A-Za-z]*[+_=-]+)*[A-Za-z]*[0-9]{0,4}$",
+    "^(?:[A-Za-z]*+[+_=-]++)*+[A-Za-z]*+[0-9]{0,4}$",
     f"^(?:{PATH_WORD}[+/_=-]++)*+{PATH_WORD}$",
     "^[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
 )
