@@ -14,7 +14,7 @@ from tillroll.sinks.writers import write_table
 from tillroll.sources.readers import FormatUnavailableError, read_table
 from tillroll.sources.sales import load_sales_tables
 from tillroll.sources.schemas import CUSTOMERS, MissingColumnsError, require_columns
-from tillroll.workspace import fresh_path
+from tillroll.workspace import fresh_name, fresh_path
 
 
 @pytest.fixture
@@ -119,6 +119,16 @@ def test_partitioned_round_trip_keeps_every_location(spark, folder, awkward):
     assert bag(got.collect()) == bag([("North ", 1), (None, 1), ("north", 1), ("Øresund", 2)])
 
 
+def test_empty_and_marked_locations_are_partitions_of_their_own(spark, folder):
+    # made-up locations that folder names could confuse with each other or with null
+    places = ["", None, "\\", "\\x", "__HIVE_DEFAULT_PARTITION__", "a/b=c", "7", "07"]
+    rows = [(n, f"name {n}", None, place) for n, place in enumerate(places)]
+    storage.write_by_location(spark.createDataFrame(rows, CUSTOMERS), folder)
+    back = storage.read_by_location(spark, folder, CUSTOMERS)
+    assert bag(back.collect()) == bag(rows)
+    assert back.where("location = ''").select("customer_id").collect() == [(0,)]
+
+
 def test_partial_bucket_spec_is_an_error(spark, folder, awkward):
     with pytest.raises(ValueError, match="both"):
         write_table(awkward, folder, format="parquet", bucket_by=["customer_id"], table="t_partial")
@@ -128,8 +138,6 @@ def test_partial_bucket_spec_is_an_error(spark, folder, awkward):
 
 def test_bucketed_join_moves_no_rows(spark, folder, sf_small):
     from tillroll.sources.sales import read_stored_tables
-    from tillroll.workspace import fresh_name
-
     stored = read_stored_tables(spark, sf_small)
     tx_table, cu_table = fresh_name("tx"), fresh_name("cu")
     storage.store_bucketed(stored.transactions, tx_table, folder + "/tx", buckets=16)
@@ -143,9 +151,28 @@ def test_bucketed_join_moves_no_rows(spark, folder, sf_small):
     assert joined.count() > 0
 
 
-def test_bucketed_and_partitioned_write(spark, folder, awkward):
-    from tillroll.workspace import fresh_name
+def _files_by_bucket(df):
+    """How many files hold each bucket's rows; a bucket's number ends the file's name."""
+    names = [path.rsplit("/", 1)[-1] for path in df.inputFiles()]
+    buckets = [name.split("_")[-1].split(".")[0] for name in names]
+    return {bucket: buckets.count(bucket) for bucket in buckets}
+
+
+def test_a_heavy_customer_is_written_by_several_tasks(spark, folder):
+    rows = spark.range(0, 400_000, 1, 16).selectExpr("if(id % 2 = 0, 7, id) AS customer_id", "uuid() AS note")
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "512k")
+    try:
+        back = storage.store_bucketed(rows, fresh_name("heavy"), folder, buckets=8)
+    finally:
+        spark.conf.set(key, before)
+    files = _files_by_bucket(back)
+    assert len(files) == 8 and max(files.values()) > 4 * min(files.values())
+    assert back.where("customer_id = 7").count() == 200_001 and back.count() == 400_000
+
 
+def test_bucketed_and_partitioned_write(spark, folder, awkward):
     table = fresh_name("cu_parts")
     back = storage.store_bucketed(awkward, table, folder, buckets=4, partition_by=["location"])
     assert bag(back.select(*CUSTOMERS.fieldNames()).collect()) == bag(AWKWARD)
@@ -225,6 +252,27 @@ def test_missing_columns_across_tables_in_one_error(spark, folder):
     assert "customers.location" in message and "products" not in message.replace("product_name", "")
 
 
+@pytest.mark.parametrize("report", ["bought_next", "bought_all", "top_products_by_location"])
+def test_reports_read_the_sales_tables_once(spark, sf_small, report):
+    from tillroll import jobs
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        result = getattr(jobs, report)(spark, sf_small, show_rows=3)
+    assert out.getvalue().count("\n|") == 1 + min(3, result.count())
+    assert not any("transactions.parquet" in path for path in result.inputFiles())
+
+
+def test_the_suite_shows_its_reports(spark, sf_small):
+    from tillroll import jobs
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        counts = {row.report: row.row_count for row in jobs.report_suite(spark, sf_small).collect()}
+    shown = [counts[name] for name in ("bought_next", "bought_all", "top_products_by_location")]
+    assert out.getvalue().count("\n|") == sum(1 + min(20, count) for count in shown)
+
+
 def test_reports_read_csv_folders_and_show_rows(spark, folder, sf_small):
     from tillroll import jobs
     from tillroll.sources.sales import read_stored_tables
@@ -245,3 +293,43 @@ def test_csv_round_trip_keeps_line_breaks(spark, tmp_path):
     rows = [("a", "one\ntwo"), ("b", "plain"), ("c", 'quoted "x",\r\nend')]
     df = spark.createDataFrame(rows, "k string, v string")
     assert {tuple(r) for r in csv_round_trip(df, f"{tmp_path}/csv").collect()} == set(rows)
+
+
+def test_large_csv_files_are_read_by_many_tasks(spark, folder):
+    rows = spark.range(20_000).selectExpr("cast(id AS string) AS k", "concat('say \"', id, '\", then stop') AS v")
+    write_table(rows.coalesce(1), folder + "/plain")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "64k")
+    try:
+        back = read_table(spark, folder + "/plain", "csv")
+        assert back.rdd.getNumPartitions() > 5
+        assert bag(back.collect()) == bag(rows.collect())
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_only_files_with_line_breaks_in_values_are_read_whole(spark, folder):
+    plain = spark.range(20_000).selectExpr("cast(id AS string) AS k", "'x, y' AS v")
+    broken = spark.createDataFrame([("a", 'one\n"two"\r\nthree'), ("b", None), ("c", "")], "k string, v string")
+    write_table(plain.coalesce(1), folder + "/a b%20c")
+    write_table(broken.coalesce(1), folder + "/a b%20c", mode="append")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "64k")
+    try:
+        back = read_table(spark, folder + "/a b%20c", "csv")
+        assert 4 < back.where("v = 'x, y'").rdd.getNumPartitions() < 12
+        assert bag(back.collect()) == bag(plain.union(broken).collect())
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_a_large_table_marked_small_is_not_copied(spark, folder, awkward, monkeypatch):
+    from tillroll.sources import readers
+
+    write_table(awkward, folder, format="parquet")
+    marked = lambda: "ResolvedHint" in read_table(spark, folder, "parquet", small=True)._jdf.queryExecution().analyzed().toString()
+    assert marked()
+    monkeypatch.setattr(readers, "SMALL_BYTES", 10)
+    assert not marked()

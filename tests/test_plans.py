@@ -6,6 +6,8 @@ import io
 import pytest
 
 from tillroll import jobs
+from tillroll.plans import purchases
+from tillroll.sources.sales import read_stored_tables
 
 
 def plan_of(df) -> str:
@@ -15,13 +17,23 @@ def plan_of(df) -> str:
     return out.getvalue()
 
 
+def _plan_of_report(report):
+    """A job that returns a report's own plan instead of its stored rows."""
+
+    def job(spark, tables_dir):
+        tables = read_stored_tables(spark, tables_dir)
+        return report(tables.transactions, tables.customers)
+
+    return job
+
+
 @pytest.mark.parametrize(
     "job",
     [
-        jobs.bought_next,
-        jobs.bought_all,
+        _plan_of_report(purchases.bought_next),
+        _plan_of_report(purchases.bought_all),
         jobs.high_value_customers,
-        jobs.top_products_by_location,
+        _plan_of_report(purchases.top_products_by_location),
         jobs.bought_later,
         jobs.window_next_purchase,
         jobs.next_product_transitions,
@@ -54,10 +66,7 @@ def test_top_k_limits_each_group_before_the_shuffle(spark, sf_small):
 
 
 def test_heavy_customers_are_split(spark, sf_small):
-    from tillroll.plans.purchases import bought_next
-    from tillroll.sources.sales import read_stored_tables
-
     t = read_stored_tables(spark, sf_small)
-    plain = {tuple(r) for r in bought_next(t.transactions, t.customers).collect()}
-    split = {tuple(r) for r in bought_next(t.transactions, t.customers, split_rows=10).collect()}
+    plain = {tuple(r) for r in purchases.bought_next(t.transactions, t.customers).collect()}
+    split = {tuple(r) for r in purchases.bought_next(t.transactions, t.customers, split_rows=10).collect()}
     assert plain == split

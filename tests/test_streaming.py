@@ -169,6 +169,8 @@ def check_closed_days(spark, base, customers):
         (1, 1, "phone", day, dt.datetime(2024, 5, 1, 10)),
         (2, 2, "buds", day, dt.datetime(2024, 5, 1, 11)),
         (3, 1, "phone", day + dt.timedelta(days=5), dt.datetime(2024, 5, 6, 9)),
+        # a placeholder for an unknown day, as exports write it
+        (7, 1, "phone", dt.date(2099, 12, 31), dt.datetime(2024, 5, 6, 10)),
     ]
     # a late record for the closed day, and one for a day still inside the allowance
     second = [

@@ -38,11 +38,14 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"tillroll-{args.job}").getOrCreate()
     fn = catalog[args.job]
-    kwargs = {"fmt": args.format} if "fmt" in inspect.signature(fn).parameters else {}
+    accepted = inspect.signature(fn).parameters
+    # Reports print their rows themselves.
+    kwargs = {name: value for name, value in (("fmt", args.format), ("show_rows", args.rows)) if name in accepted}
     result = fn(spark, args.tables_dir, **kwargs)
     if args.output:
         write_table(result, args.output, format="parquet")
-    result.show(args.rows, truncate=False)
+    if "show_rows" not in accepted or args.job == "report_suite":
+        result.show(args.rows, truncate=False)
 
 
 if __name__ == "__main__":

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.ranking import preview
-from tillroll.plans import baskets, estimates, history, profiles, purchases, quality, storage, table_ops
+from tillroll.plans import baskets, estimates, history, profiles, purchases, quality, reports, storage, table_ops
 from tillroll.plans.recommend import recommend_products as _recommend
 from tillroll.sinks.writers import write_table
 from tillroll.sources.readers import read_table
@@ -29,23 +28,12 @@ def _tables(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> Sales
 # --- the purchase questions ----------------------------------------------------
 
 
-def _shown(result: DataFrame, order: list, show_rows: int) -> DataFrame:
-    """Print the first ``show_rows`` rows in ``order`` (a bounded top-n), then hand the result back."""
-    if show_rows:
-        preview(result, order, show_rows).show(show_rows, truncate=False)
-    return result
-
-
 def bought_next(spark: SparkSession, tables_dir: str, fmt: str = "parquet", show_rows: int = 20) -> DataFrame:
-    t = _tables(spark, tables_dir, fmt)
-    result = purchases.bought_next(t.transactions, t.customers)
-    return _shown(result, [F.col("transaction_id"), F.col("customer_name").asc_nulls_first()], show_rows)
+    return reports.bought_next_report(_tables(spark, tables_dir, fmt), fresh_path(spark, "bought_next"), show_rows)
 
 
 def bought_all(spark: SparkSession, tables_dir: str, fmt: str = "parquet", show_rows: int = 20) -> DataFrame:
-    t = _tables(spark, tables_dir, fmt)
-    result = purchases.bought_all(t.transactions, t.customers)
-    return _shown(result, [F.col("customer_id"), F.col("customer_name").asc_nulls_first()], show_rows)
+    return reports.bought_all_report(_tables(spark, tables_dir, fmt), fresh_path(spark, "bought_all"), show_rows)
 
 
 def high_value_customers(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -53,9 +41,8 @@ def high_value_customers(spark: SparkSession, tables_dir: str, fmt: str = "parqu
 
 
 def top_products_by_location(spark: SparkSession, tables_dir: str, fmt: str = "parquet", show_rows: int = 20) -> DataFrame:
-    t = _tables(spark, tables_dir, fmt)
-    result = purchases.top_products_by_location(t.transactions, t.customers)
-    return _shown(result, [F.col("location").asc_nulls_first(), F.col("product_name").asc_nulls_first()], show_rows)
+    path = fresh_path(spark, "top_products_by_location")
+    return reports.top_products_report(_tables(spark, tables_dir, fmt), path, show_rows)
 
 
 def bought_later(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -67,8 +54,9 @@ def export_high_value(spark: SparkSession, tables_dir: str, fmt: str = "parquet"
     return storage.export_high_value(_tables(spark, tables_dir, fmt), job_path(spark, "export_high_value"))
 
 
-def report_suite(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
-    return storage.report_suite(_tables(spark, tables_dir, fmt), job_path(spark, "report_suite", "export_high_value"))
+def report_suite(spark: SparkSession, tables_dir: str, fmt: str = "parquet", show_rows: int = 20) -> DataFrame:
+    export = job_path(spark, "report_suite", "export_high_value")
+    return reports.report_suite(_tables(spark, tables_dir, fmt), fresh_path(spark, "report_suite"), export, show_rows)
 
 
 # --- typing and quality --------------------------------------------------------

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +11,8 @@ from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, Stri
 
 from tillroll.functions.calendar import utc_date
 from tillroll.operators.dedupe import first_delivery
-from tillroll.plans.purchases import (
-    BOUGHT_ALL_SQL,
-    BOUGHT_NEXT_SQL,
-    TOP_PRODUCTS_BY_LOCATION_SQL,
-    bought_all,
-    bought_next,
-    high_value_customers,
-    high_value_sql,
-    top_products_by_location,
-)
+from tillroll.functions.partitions import from_folder_text, to_folder_text
+from tillroll.plans.purchases import high_value_customers, high_value_sql
 from tillroll.sinks.writers import write_table
 from tillroll.sources.readers import read_csv_text, read_table
 from tillroll.sources.sales import SalesTables
@@ -43,50 +35,33 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def export_high_value(tables: SalesTables, path: str, threshold: float = 1000) -> DataFrame:
-    """Write high-value customers with their location as Parquet partitioned by location; return the folder read back.
+def write_by_location(rows: DataFrame, path: str) -> None:
+    """Write rows as Parquet with one sub-folder per location text, replacing the folder.
 
-    Each run replaces the previous export.  A null location goes to the
-    default null partition and reads back as null.  Rows are rebalanced by
-    location before writing, so a large location is spread over several
-    files instead of one task.
+    A null location goes to the default null partition, and the empty text to
+    one of its own.  Rows are rebalanced by location before writing, so a
+    large location is spread over several files instead of one task.
     """
-    rows = high_value_customers(*tables, threshold=threshold, with_location=True)
-    write_table(rows, path, format="parquet", mode="overwrite", partition_by=["location"], balance_by=["location"])
-    return read_partitioned(tables.transactions.sparkSession, path, EXPORT_SCHEMA)
+    named = rows.withColumn("location", to_folder_text("location"))
+    write_table(named, path, format="parquet", mode="overwrite", partition_by=["location"], balance_by=["location"])
 
 
-EXPORT_HIGH_VALUE_SQL = high_value_sql(1000, with_location=True)
+def read_by_location(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that :func:`write_by_location` wrote, every location as it was."""
+    return read_partitioned(spark, path, schema).withColumn("location", from_folder_text("location"))
 
-# --- the report suite ------------------------------------------------------
 
-def report_suite(tables: SalesTables, export_path: str) -> DataFrame:
-    """Run the purchase reports in order over one load and return ``(report, row_count)``.
+def export_high_value(tables: SalesTables, path: str, threshold: float = 1000) -> DataFrame:
+    """Write high-value customers with their location as Parquet partitioned by location; return the folder read back.
 
-    The reports are bought_next, bought_all, export_high_value (which writes
-    its folder) and top_products_by_location, each with default parameters.
-    The first failing report stops the suite by raising.
+    Each run replaces the previous export.
     """
-    tx, customers, products = tables
-    runs: list[tuple[str, Callable[[], DataFrame]]] = [
-        ("bought_next", lambda: bought_next(tx, customers)),
-        ("bought_all", lambda: bought_all(tx, customers)),
-        ("export_high_value", lambda: export_high_value(tables, export_path)),
-        ("top_products_by_location", lambda: top_products_by_location(tx, customers)),
-    ]
-    counts = [(name, run().count()) for name, run in runs]
-    return tx.sparkSession.createDataFrame(counts, "report string, row_count bigint")
+    rows = high_value_customers(*tables, threshold=threshold, with_location=True)
+    write_by_location(rows, path)
+    return read_by_location(tables.transactions.sparkSession, path, EXPORT_SCHEMA)
 
 
-REPORT_SUITE_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS report, count(*) AS row_count FROM ({sql})"
-    for name, sql in (
-        ("bought_next", BOUGHT_NEXT_SQL),
-        ("bought_all", BOUGHT_ALL_SQL),
-        ("export_high_value", EXPORT_HIGH_VALUE_SQL),
-        ("top_products_by_location", TOP_PRODUCTS_BY_LOCATION_SQL),
-    )
-)
+EXPORT_HIGH_VALUE_SQL = high_value_sql(1000, with_location=True)
 
 # --- month-partitioned transaction store -----------------------------------
 
@@ -300,8 +275,8 @@ UNION ALL SELECT 'error', count(*), true FROM products
 
 def partition_round_trip(customers: DataFrame, path: str) -> DataFrame:
     """Write customers partitioned by location and return ``(location, n)`` from the folder read back."""
-    write_table(customers, path, format="parquet", partition_by=["location"], balance_by=["location"])
-    back = read_partitioned(customers.sparkSession, path, CUSTOMERS)
+    write_by_location(customers, path)
+    back = read_by_location(customers.sparkSession, path, CUSTOMERS)
     return back.groupBy("location").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -47,8 +47,10 @@ def write_table(
       overwrite replaces only the partitions present in ``df``.
     - ``bucket_by`` with ``num_buckets`` hash-buckets rows into a catalogue
       table named ``table`` stored at ``path``; giving only one of the two is
-      an error.  Rows are first hash-partitioned by the bucket columns so
-      each bucket becomes one file per partition value.
+      an error.  Rows are first dealt out by bucket, one file per bucket and
+      partition value; adaptive execution splits a bucket that is much
+      larger than others, such as that of a customer with many purchases,
+      over several tasks and files.
     - ``balance_by`` asks adaptive execution to even out output files by
       those columns (a rebalance), instead of one task per value.
     """
@@ -66,7 +68,7 @@ def write_table(
         raise ValueError("empty output path")
 
     if bucket_by:
-        df = df.repartition(num_buckets, *bucket_by)
+        df = df.hint("rebalance", num_buckets, *bucket_by)
     elif balance_by:
         df = df.hint("rebalance", *balance_by)
 

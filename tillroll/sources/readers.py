@@ -11,10 +11,12 @@ order differs from the header.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.functions.sizes import estimated_bytes
+
 # Format names accepted by read_table, compared in lower case.
 FORMATS = ("csv", "parquet", "delta")
 
@@ -23,12 +25,9 @@ FORMATS = ("csv", "parquet", "delta")
 # unquoted empty field is null and a quoted empty field ("") is the empty
 # string; the reader's null marker is set to a NUL character so that Spark
 # does not also turn "" into null.
-# Malformed lines fail the read instead of turning into nulls.  Pass
-# multiLine="true" for exports whose quoted values hold line breaks; it makes
-# each file a single task.
+# Malformed lines fail the read instead of turning into nulls.
 CSV_READ_OPTIONS = {
     "header": "true",
-    "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -38,6 +37,10 @@ CSV_READ_OPTIONS = {
 }
 
 
+# Largest table, by Spark's estimate, that a mark copies to every executor.
+SMALL_BYTES = 256 << 20
+
+
 class FormatUnavailableError(RuntimeError):
     """The named table format has no connector in this Spark installation."""
 
@@ -72,8 +75,12 @@ def read_table(
     - CSV comes back as text columns named from the header; pass ``schema``
       to cast them by name afterwards.  Parquet and Delta keep their stored
       types, and ``schema`` is then applied the same way.
-    - ``small=True`` marks the table for broadcast joins.  Only use it for
-      tables whose size is bounded independently of the data volume.
+      Large CSV files are read by many tasks; only files with line breaks
+      inside of values are read whole.  Finding those takes a pass over the
+      files, which the option ``multiLine`` ("true" or "false", for all files)
+      saves.
+    - ``small=True`` marks the table for broadcast joins, if Spark estimates
+      it at ``SMALL_BYTES`` at most; otherwise joins are planned by size.
     """
     name = _format_name(fmt)
     if not path or not str(path).strip():
@@ -83,7 +90,7 @@ def read_table(
         reader = reader.options(**CSV_READ_OPTIONS)
     reader = reader.options(**options)
     try:
-        df = reader.load(path)
+        df = _load_csv(reader, spark, path) if name == "csv" and "multiLine" not in options else reader.load(path)
     except AnalysisException as exc:
         condition = _condition(exc)
         if condition == "PATH_NOT_FOUND" or "Path does not exist" in str(exc):
@@ -103,7 +110,23 @@ def read_table(
         from tillroll.sources.schemas import conform
 
         df = conform(df, schema)
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if small and estimated_bytes(df) <= SMALL_BYTES else df
+
+
+def _load_csv(reader: DataFrameReader, spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files in splits, except those with a line break inside of a value.
+
+    The first line of such a value opens a quote without closing it, so it
+    has an odd number of quotes.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    file = F.col("_metadata.file_path")
+    broken = [row[0] for row in spark.read.text(path).where(quotes % 2 == 1).select(file).distinct().collect()]
+    split = reader.option("multiLine", "false").load(path)
+    if not broken:
+        return split
+    whole = reader.schema(split.schema).option("multiLine", "true").load(path)
+    return split.where(~file.isin(broken)).union(whole.where(file.isin(broken)))
 
 
 def read_csv_text(spark: SparkSession, path: str, **options: str) -> DataFrame:

@@ -207,7 +207,7 @@ def count_daily_sales(
     dated = (
         stream.where(F.col("transaction_date").isNotNull() & (F.col("transaction_date") <= utc_date("received_at")))
         # Midnight UTC of the purchase day, as windows are laid in UTC whatever the session's zone.
-        .withColumn("purchase_time", F.timestamp_seconds(F.unix_date("transaction_date") * 86400))
+        .withColumn("purchase_time", F.timestamp_seconds(F.unix_date("transaction_date").cast("long") * 86400))
         .withWatermark("purchase_time", lateness)
     )
     daily = (
