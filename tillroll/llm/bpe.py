@@ -14,6 +14,7 @@ import json
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from tillroll.llm.arrow_text import split_words, whole_batches
 _NO_MERGE = 1 << 60
 
 #: Encoded words that an encoder remembers before it forgets them all.
-_REMEMBERED = 1 << 17
+_REMEMBERED = 1 << 19
 
 #: Texts worked on at a time in a task, in bytes.
 _SLICE_BYTES = 4 << 20
@@ -197,30 +198,45 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _encoded(encoder: Encoder, texts: pa.Array) -> pa.ListArray:
+    """The token numbers of every text; each different word of a batch is encoded once."""
+    words = split_words(texts)
+    encoded = [encoder.encode_chunk(word) for word in words.distinct.to_numpy(zero_copy_only=False).tolist()]
+    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+    flat = np.fromiter(chain.from_iterable(encoded), np.int32, int(sizes.sum()))
+    first = np.cumsum(sizes) - sizes
+    size = sizes[words.codes]
+    ends = np.concatenate(([0], np.cumsum(size)))
+    take = np.arange(ends[-1]) + np.repeat(first[words.codes] - ends[:-1], size)
+    return pa.ListArray.from_arrays(pa.array(ends[words.starts].astype(np.int32)), pa.array(flat[take]))
+
+
+def _decoded(decoder: Decoder, tokens: pa.ListArray) -> pa.Array:
+    return pa.array([decoder.decode(some.values.to_numpy().tolist() if some.is_valid else []) for some in tokens], pa.string())
+
+
+def encode_texts(
+    docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id", text_col: str = "text", decode: bool = False
+) -> DataFrame:
     """The id and ``tokens`` (array of token numbers) of every row.
 
     Null, empty and blank texts have an empty array.  Texts are encoded whole.
+    Ids are passed on as they are, null or repeated.  With ``decode``, a third
+    column ``decoded`` has the text that the tokens stand for.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary)
         for batch in whole_batches(batches, _SLICE_BYTES):
-            words = split_words(batch.column(1))
-            encoded = [encoder.encode_chunk(word) for word in words.distinct.to_pylist()]
-            sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            flat = np.fromiter((token for tokens in encoded for token in tokens), np.int32, int(sizes.sum()))
-            first = np.cumsum(sizes) - sizes
-            size = sizes[words.codes]
-            ends = np.concatenate(([0], np.cumsum(size)))
-            take = np.arange(ends[-1]) + np.repeat(first[words.codes] - ends[:-1], size)
-            offsets = pa.array(ends[words.starts].astype(np.int32))
-            tokens = pa.ListArray.from_arrays(offsets, pa.array(flat[take]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), tokens], names=["id", "tokens"])
+            columns = {"id": batch.column(0), "tokens": _encoded(encoder, batch.column(1))}
+            if decode:
+                columns["decoded"] = _decoded(_decoder(vocabulary), columns["tokens"])
+            yield pa.RecordBatch.from_pydict(columns)
 
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(encode, f"id {id_type}, tokens array<int>").withColumnRenamed("id", id_col)
+    schema = f"id {id_type}, tokens array<int>" + ", decoded string" * decode
+    return rows.mapInArrow(encode, schema).withColumnRenamed("id", id_col)
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: str, *, tokens_col: str = "tokens") -> DataFrame:
@@ -230,11 +246,8 @@ def decode_tokens(encoded: DataFrame, vocabulary: str, *, tokens_col: str = "tok
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = _decoder(vocabulary)
         for batch in whole_batches(batches, _SLICE_BYTES):
-            lists = batch.column(batch.num_columns - 1)
-            texts = [decoder.decode(tokens.values.to_pylist() if tokens.is_valid else []) for tokens in lists]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(texts, pa.string())], names=[*others, "decoded"]
-            )
+            texts = _decoded(decoder, batch.column(batch.num_columns - 1))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], names=[*others, "decoded"])
 
     schema = "".join(f"`{name}` {encoded.schema[name].dataType.simpleString()}, " for name in others)
     return encoded.select(*others, tokens_col).mapInArrow(decode, schema + "decoded string")

@@ -70,16 +70,13 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Digests of every document's tokens and of the text they decode to."""
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    vocabulary = bpe.read_vocabulary(path)
-    encoded = bpe.encode_texts(_table(spark, tables_dir, "documents"), vocabulary)
-    digests = encoded.select(
+    encoded = bpe.encode_texts(_table(spark, tables_dir, "documents"), bpe.read_vocabulary(path), decode=True)
+    return encoded.select(
         "doc_id",
         F.size("tokens").cast("long").alias("n_tokens"),
         bpe.tokens_digest(F.col("tokens")).alias("ids_sha256"),
-        "tokens",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    decoded = bpe.decode_tokens(digests, vocabulary)
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
