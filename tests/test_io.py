@@ -192,6 +192,9 @@ def test_monthly_store_replaces_only_rewritten_months(spark, folder):
     storage.write_monthly(changed, folder, months=[(2024, 1)])
     back = storage.read_partitioned(spark, folder, storage.MONTHLY_SCHEMA)
     assert sorted(r.transaction_id for r in back.collect()) == [2, 3, 4]
+    storage.write_monthly(changed, folder, months=[(2024, 1), (2024, 2)])
+    back = storage.read_partitioned(spark, folder, storage.MONTHLY_SCHEMA)
+    assert sorted(r.transaction_id for r in back.collect()) == [3, 4]
 
 
 def test_daily_loads_resume_without_duplicates(spark, folder):
@@ -209,6 +212,34 @@ def test_daily_loads_resume_without_duplicates(spark, folder):
     assert storage.load_arrival_days(spark, folder + "/landing", store, progress) == 3
     assert storage.load_arrival_days(spark, folder + "/landing", store, progress) == 0
     assert bag(storage.read_store(spark, store).collect()) == bag(rows)
+    late = [(99, 1, "p", dt.date(2024, 1, 2), dt.datetime(2024, 1, 2, 23))]
+    more = storage.with_arrival_day(spark.createDataFrame(late, schema))
+    write_table(more, folder + "/landing", format="parquet", mode="append", partition_by=["arrival_day"])
+    assert storage.load_arrival_days(spark, folder + "/landing", store, progress) == 1
+    assert bag(storage.read_store(spark, store).collect()) == bag(rows + late)
+
+
+def test_a_load_stopped_within_a_day_is_resumed(spark, folder, monkeypatch):
+    schema = "transaction_id long, customer_id long, product_name string, transaction_date date, received_at timestamp"
+    rows = [(n, 1, "p", dt.date(2024, 1, 1), dt.datetime(2024, 1, 1 + n // 3, 9)) for n in range(12)]
+    landing, store, progress = (f"{folder}/{name}" for name in ("landing", "store", "progress"))
+    landed = storage.with_arrival_day(spark.createDataFrame(rows, schema))
+    write_table(landed, landing, format="parquet", partition_by=["arrival_day"])
+    calls = []
+
+    def stops(df, path, **options):
+        calls.append(path)
+        if len(calls) == 4:  # the second day's rows are written, but not yet recorded
+            raise KeyboardInterrupt
+        write_table(df, path, **options)
+
+    monkeypatch.setattr(storage, "write_table", stops)
+    with pytest.raises(KeyboardInterrupt):
+        storage.load_arrival_days(spark, landing, store, progress)
+    assert calls == [store, progress] * 2 and storage.read_store(spark, store).count() == 6
+    monkeypatch.undo()
+    assert storage.load_arrival_days(spark, landing, store, progress) == 3
+    assert bag(storage.read_store(spark, store).collect()) == bag(rows)
 
 
 def test_reading_a_missing_column_fails(spark, sf_small):

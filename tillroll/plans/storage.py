@@ -74,8 +74,9 @@ def write_monthly(transactions: DataFrame, path: str, months: Sequence[tuple[int
     """Write first deliveries partitioned by purchase year and month, replacing only the months written.
 
     ``months`` limits the write to those (year, month) pairs; other month
-    folders are left as they are.  A null purchase day goes to the null
-    partitions of both columns.
+    folders are left as they are, and a listed month without purchases is
+    left without rows.  A null purchase day goes to the null partitions of
+    both columns.
     """
     rows = first_delivery(transactions).withColumns(
         {"year": F.year("transaction_date"), "month": F.month("transaction_date")}
@@ -85,6 +86,11 @@ def write_monthly(transactions: DataFrame, path: str, months: Sequence[tuple[int
         for y, m in months:
             wanted = wanted | ((F.col("year") == F.lit(y)) & (F.col("month") == F.lit(m)))
         rows = rows.where(wanted)
+        filled = {tuple(row) for row in rows.select("year", "month").distinct().collect()}
+        for year, month in set(months) - filled:
+            # Replacing only written partitions would keep this month's old rows.
+            empty = rows.drop("year", "month").limit(0)
+            write_table(empty, f"{path.rstrip('/')}/year={year}/month={month}", format="parquet", mode="overwrite")
     write_table(
         rows,
         path,
@@ -114,7 +120,7 @@ WHERE n = 1
 # --- daily incremental loads -----------------------------------------------
 
 ARRIVAL_SCHEMA = StructType(TRANSACTIONS.fields + [StructField("arrival_day", DateType())])
-PROGRESS_SCHEMA = StructType([StructField("arrival_day", DateType())])
+PROGRESS_SCHEMA = StructType([StructField("arrival_day", DateType()), StructField("landed", LongType())])
 
 
 def with_arrival_day(transactions: DataFrame) -> DataFrame:
@@ -123,10 +129,14 @@ def with_arrival_day(transactions: DataFrame) -> DataFrame:
 
 
 def _finished_days(spark: SparkSession, progress_path: str) -> DataFrame:
+    """``arrival_day`` and ``loaded``, the most records that a finished day was loaded with."""
     try:
-        return spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path)
-    except AnalysisException:
-        return spark.createDataFrame([], PROGRESS_SCHEMA)
+        progress = spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":  # nothing has been loaded yet
+            raise
+        progress = spark.createDataFrame([], PROGRESS_SCHEMA)
+    return progress.groupBy("arrival_day").agg(F.max("landed").alias("loaded"))
 
 
 def load_arrival_days(
@@ -136,43 +146,43 @@ def load_arrival_days(
     progress_path: str,
     *,
     max_days: int | None = None,
+    days_per_batch: int = 1,
 ) -> int:
     """Add the landed arrival days not yet loaded to the transaction store; return how many days were loaded.
 
     ``landing_path`` holds arriving records partitioned by ``arrival_day``.
     The store is partitioned the same way, and ``progress_path`` records each
-    finished day.  Pending days are taken in day order (at most ``max_days``
-    per run).  Each day is written as its own partition, replacing any
-    partial folder a stopped run left for that day, and is recorded as
-    finished only after its rows are committed.  A restart therefore resumes
-    with the next unfinished day and never loads a day twice or skips one.
-    The pending-day list is checkpointed to the shared checkpoint folder, so
-    the data write and the progress record see the same days even if
-    executors are lost in between.
+    finished day with the number of its landed records.  Pending days are
+    loaded in day order (at most ``max_days`` per run), ``days_per_batch`` at a
+    time; larger batches suit a first load of many small days.
+
+    A day's load replaces its partition in the store and is recorded only
+    after its rows are committed.  A restart therefore goes on with the first
+    unfinished day and never loads a day twice or skips one.  A finished day
+    for which more records have landed since is loaded again, whole.
     """
     landing = spark.read.schema(ARRIVAL_SCHEMA).parquet(landing_path)
-    pending = landing.select("arrival_day").distinct().join(
-        _finished_days(spark, progress_path), "arrival_day", "left_anti"
+    landed = landing.groupBy("arrival_day").agg(F.count(F.lit(1)).alias("landed"))
+    pending = (
+        landed.join(_finished_days(spark, progress_path), "arrival_day", "left")
+        .where(F.col("landed") > F.coalesce("loaded", F.lit(0)))
+        .select("arrival_day", "landed")
+        .orderBy("arrival_day")
     )
-    pending = pending.orderBy("arrival_day")
-    if max_days is not None:
-        pending = pending.limit(max_days)
-    days = pending.checkpoint(eager=True)
-    n_days = days.count()
-    if n_days == 0:
-        return 0
-    batch = landing.join(F.broadcast(days), "arrival_day", "left_semi")
-    write_table(
-        batch,
-        store_path,
-        format="parquet",
-        mode="overwrite",
-        partition_by=["arrival_day"],
-        replace_written_partitions=True,
-        balance_by=["arrival_day"],
-    )
-    write_table(days, progress_path, format="parquet", mode="append")
-    return n_days
+    days = (pending if max_days is None else pending.limit(max_days)).collect()
+    for at in range(0, len(days), days_per_batch):
+        batch = days[at : at + days_per_batch]
+        write_table(
+            landing.where(F.col("arrival_day").isin([day.arrival_day for day in batch])),
+            store_path,
+            format="parquet",
+            mode="overwrite",
+            partition_by=["arrival_day"],
+            replace_written_partitions=True,
+            balance_by=["arrival_day"],
+        )
+        write_table(spark.createDataFrame(batch, PROGRESS_SCHEMA).coalesce(1), progress_path, format="parquet", mode="append")
+    return len(days)
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
