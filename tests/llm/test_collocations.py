@@ -67,8 +67,8 @@ def test_tries_burst_and_write_whole_subtrees(monkeypatch):
     trie = co.PhraseTrie()
     phrases = ["a b", "a b c", "a c", "a c d", "a d e f g", "b", "a b c"]
     trie.add("en", phrases, [1, 2, 3, 4, 5, 6, 7])
-    assert next(trie.runs(1)) == ("en", ["a b", "a b c", "a c", "a c d", "a d e f g"], [1, 9, 3, 4, 5])
-    assert list(trie.runs(0)) == [("en", ["b"], [6])] and list(trie.runs(0)) == []
+    assert next(trie.runs(1)) == ("en", "a", ["b", "b c", "c", "c d", "d e f g"], [1, 9, 3, 4, 5])
+    assert list(trie.runs(0)) == [("en", "b", [""], [6])] and list(trie.runs(0)) == []
 
 
 def test_nothing_frequent(spark):

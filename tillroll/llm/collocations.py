@@ -33,6 +33,9 @@ MAX_WORDS = 5
 BURST = 1 << 13
 CAPACITY = 400_000
 
+#: Partitions that the phrases of one first word are merged in.
+PARTS = 4
+
 #: Size of the filter of frequent parts; 8 MB whatever the corpus.
 FILTER_BITS = 1 << 26
 
@@ -102,17 +105,20 @@ class PhraseTrie:
                 if len(node) > BURST and rest:
                     above[key] = _burst(node)
 
-    def runs(self, most: int) -> Iterator[tuple[str, list[str], list[int]]]:
-        """Take out the largest subtrees until at most this many phrases are left: language, sorted phrases, counts."""
+    def runs(self, most: int) -> Iterator[tuple[str, str, list[str], list[int]]]:
+        """Take out the largest subtrees until at most this many phrases are left.
+
+        Gives the language, the first word, what follows it in order, and the counts.
+        """
         left = sum(self.sizes.values())
         for root in sorted(self.sizes, key=self.sizes.get, reverse=True) if left > most else ():
             if left <= most:
                 break
             left -= self.sizes.pop(root)
-            phrases: list[str] = []
+            rests: list[str] = []
             counts: list[int] = []
-            _walk(self.roots.pop(root), root[1], phrases, counts)
-            yield root[0], phrases, counts
+            _walk(self.roots.pop(root), "", rests, counts)
+            yield *root, rests, counts
 
 
 class _Container(dict):
@@ -129,7 +135,7 @@ def _burst(container: _Container) -> dict:
 
 def _walk(node: dict, prefix: str, phrases: list[str], counts: list[int]) -> None:
     for key in sorted(node):
-        phrase = f"{prefix} {key}" if key else prefix
+        phrase = f"{prefix} {key}" if prefix and key else prefix or key
         if type(node) is _Container:
             phrases.append(phrase)
             counts.append(node[key])
@@ -241,30 +247,44 @@ def _counted(docs: DataFrame, lengths: range, parts: np.ndarray | None, min_coun
                         yield from _written(trie.runs(CAPACITY))
         yield from _written(trie.runs(0))
 
-    texts = docs.select("lang", "text")
-    runs = texts.mapInArrow(count, "lang string, phrase string, count long")
-    # Each phrase crosses once, as its first two words and the rest.
-    prefix = F.substring_index("phrase", " ", 2)
-    rest = F.substr("phrase", F.char_length(prefix) + 1)
-    parted = runs.select("lang", prefix.alias("prefix"), rest.alias("rest"), "count").repartition("lang", "prefix")
-    merged = parted.groupBy("lang", "prefix", "rest").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
-    return merged.select("lang", F.concat("prefix", "rest").alias("phrase"), "count")
-
-
-def _written(runs: Iterator[tuple[str, list[str], list[int]]]) -> Iterator[pa.RecordBatch]:
-    """Runs as rows, small ones together."""
-    languages: list[str] = []
-    phrases: list[str] = []
-    counts: list[int] = []
-    for language, some, their_counts in runs:
-        languages += [language] * len(some)
-        phrases += some
-        counts += their_counts
-        if len(phrases) >= 1 << 16:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (languages, phrases, counts)], names=["lang", "phrase", "count"])
-            languages, phrases, counts = [], [], []
-    if phrases:
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (languages, phrases, counts)], names=["lang", "phrase", "count"])
+    runs = docs.select("lang", "text").mapInArrow(count, "lang string, first string, part int, rests string, counts array<long>")
+    merged = (
+        runs.repartition("lang", "first", "part")
+        .select("lang", "first", "part", F.explode(F.arrays_zip(F.split("rests", "\n").alias("rest"), "counts")).alias("x"))
+        .groupBy("lang", "first", "part", F.col("x.rest").alias("rest"))
+        .agg(F.sum("x.counts").alias("count"))
+        .where(F.col("count") >= min_count)
+    )
+    return merged.select("lang", F.concat_ws(" ", "first", F.nullif("rest", F.lit(""))).alias("phrase"), "count")
+
+
+def _written(runs: Iterator[tuple[str, str, list[str], list[int]]]) -> Iterator[pa.RecordBatch]:
+    """Runs as rows of one first word each.
+
+    What follows the word is dealt to a few parts by its first letter, so that
+    a frequent word's phrases are merged in several partitions.
+    """
+    rows: list[tuple[str, str, int, str, list[int]]] = []
+    size = 0
+    for language, first, rests, counts in runs:
+        parts = [([], []) for _ in range(PARTS)]
+        for rest, count in zip(rests, counts):
+            phrases, their_counts = parts[ord(rest[0]) % PARTS if rest else 0]
+            phrases.append(rest)
+            their_counts.append(count)
+        rows += [(language, first, part, "\n".join(some), numbers) for part, (some, numbers) in enumerate(parts) if some]
+        size += len(rests)
+        if size >= 1 << 16:
+            yield _batch(rows)
+            rows, size = [], 0
+    if rows:
+        yield _batch(rows)
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    types = (pa.string(), pa.string(), pa.int32(), pa.string(), pa.list_(pa.int64()))
+    columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), types)]
+    return pa.RecordBatch.from_arrays(columns, names=["lang", "first", "part", "rests", "counts"])
 
 
 def _part(words: Column, start: Column | int, size: Column | int) -> Column:
