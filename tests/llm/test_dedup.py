@@ -6,7 +6,7 @@ from tests.llm.helpers import ODD, documents
 
 from tillroll.llm import simhash
 from tillroll.llm.components import connected_components
-from tillroll.llm.exact_dedup import UPPER, drop_exact_duplicates, exact_duplicates
+from tillroll.llm.exact_dedup import UPPER, drop_exact_duplicates, exact_duplicates, refined
 from tests.llm.helpers import by_id
 
 
@@ -29,6 +29,15 @@ def test_full_hash_only_where_earlier_steps_leave_company(spark):
     assert [found[n].digest is None for n in range(5)] == [True, True, True, False, False]
 
 
+@pytest.mark.parametrize("hash_all", [False, True])
+def test_length_and_prefix_decide_which_texts_are_compared(spark, hash_all):
+    texts = ["alone in length", "abc", "xyz", "pair", "PAIR", "same start, end a", "same start, end b"]
+    steps = refined(documents(spark, texts), id_col="doc_id", text_col="text", prefix_chars=10, hash_all=hash_all)
+    assert {n: row.in_company for n, row in by_id(steps, "id").items()} == {n: n > 2 for n in range(7)}
+    # One join for each step before the full hash.
+    assert steps._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2
+
+
 def test_dropping_exact_duplicates_keeps_columns(spark):
     docs = documents(spark, ["a", "A", None, ""])
     kept = drop_exact_duplicates(docs)

@@ -43,6 +43,30 @@ def _prefix_group(text_col: str, prefix_chars: int) -> Column:
     return F.pmod(key, F.lit(REFINEMENT_GROUPS))
 
 
+def refined(docs: DataFrame, *, id_col: str, text_col: str, prefix_chars: int, hash_all: bool) -> DataFrame:
+    """Every row's ``id``, ``digest`` and ``in_company``: whether others share its length and then its prefix.
+
+    Only rows in company can have equals.  ``digest`` is null for all others,
+    unless ``hash_all`` asks for it everywhere.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    length_group = F.pmod(F.octet_length(text), F.lit(REFINEMENT_GROUPS))
+
+    by_length = _shared(docs.select(length_group.alias("by_length")), "by_length")
+    same_length = docs.select(text.alias("text"), length_group.alias("by_length")).join(
+        F.broadcast(by_length), "by_length", "left_semi"
+    )
+    by_prefix = _shared(
+        same_length.select(_prefix_group("text", prefix_chars).alias("by_prefix")), "by_prefix"
+    )
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), _prefix_group(text_col, prefix_chars).alias("by_prefix"))
+    in_company = F.coalesce("by_prefix_shared", F.lit(False))
+    digest = F.sha2(ascii_lower(F.col("text")), 256)
+    return rows.join(F.broadcast(by_prefix), "by_prefix", "left").select(
+        "id", in_company.alias("in_company"), (digest if hash_all else F.when(in_company, digest)).alias("digest")
+    )
+
+
 def exact_duplicates(
     docs: DataFrame,
     *,
@@ -57,43 +81,28 @@ def exact_duplicates(
     ``keep_id`` (largest id of the group), ``group_size``, ``kept`` and
     ``digest``, the SHA-256 of the lower-cased text.  ``digest`` is null for
     texts that an earlier step already showed to be alone, unless ``hash_all``
-    asks for it everywhere.
+    asks for it everywhere; it is then a mere column of the result, and the
+    texts compared by it stay the same.
 
     Null texts count as empty and equal each other.  Rows with a null id come
     back as a group member with ``kept`` false unless the whole group has null
     ids.  Rows that share an id are each returned.  An empty table gives an
     empty result; other input columns are ignored.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    length_group = F.pmod(F.octet_length(text), F.lit(REFINEMENT_GROUPS))
-
-    by_length = _shared(docs.select(length_group.alias("by_length")), "by_length")
-    same_length = docs.select(text.alias("text"), length_group.alias("by_length")).join(
-        F.broadcast(by_length), "by_length", "left_semi"
-    )
-    by_prefix = _shared(
-        same_length.select(_prefix_group("text", prefix_chars).alias("by_prefix")), "by_prefix"
-    )
-    digest = F.sha2(ascii_lower(F.col("text")), 256)
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), _prefix_group(text_col, prefix_chars).alias("by_prefix"))
-    hashed = stored(
-        rows.join(F.broadcast(by_prefix), "by_prefix", "left").select(
-            "id", (digest if hash_all else F.when(F.col("by_prefix_shared"), digest)).alias("digest")
-        ),
-        "text-digests",
-    )
-    groups = hashed.where("digest is not null").groupBy("digest").agg(
+    found = refined(docs, id_col=id_col, text_col=text_col, prefix_chars=prefix_chars, hash_all=hash_all)
+    hashed = stored(found, "text-digests")
+    groups = hashed.where("in_company").groupBy("digest").agg(
         F.max("id").alias("keep_id"), F.count("*").alias("group_size")
     ).where("group_size > 1")
-    # Texts without a digest are alone; their ids spread them over all tasks.
+    # Texts out of company are alone; their ids spread them over all tasks.
     alone = F.concat(F.lit("id "), F.coalesce(F.col("id").cast("string"), F.lit("")))
-    keyed = hashed.withColumn("group", F.coalesce("digest", alone))
+    keyed = hashed.withColumn("group", F.when(F.col("in_company"), F.col("digest")).otherwise(alone))
     return keyed.join(groups.withColumnRenamed("digest", "group"), "group", "left").select(
         F.col("id").alias(id_col),
         F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         F.coalesce(F.col("group_size").isNull() | (F.col("id") == F.col("keep_id")), F.lit(False)).alias("kept"),
-        "digest",
+        keyed["digest"],
     )
 
 
