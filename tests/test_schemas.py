@@ -38,6 +38,8 @@ SCHEMAS = {
     "late_arrivals": "transaction_id bigint, customer_id bigint, transaction_date date, received_at timestamp, days_late int",
     "customer_history": "customer_id bigint, customer_name string, join_date date, location string, valid_from timestamp, valid_to timestamp",
     "build_sales_fact": "transaction_id bigint, customer_id bigint, product_name string, transaction_date date, location string, price decimal(18,2)",
+    "explain_revenue_change": "product_name string, units_before bigint, units_after bigint, revenue_before decimal(28,2), revenue_after decimal(28,2), price_effect decimal(28,2), volume_effect decimal(28,2)",
+    "next_quarter_buyers": "customer_id bigint, probability double",
     "price_change_effect": "product_name string, changed_on date, old_price decimal(18,2), new_price decimal(18,2), units_before bigint, units_after bigint",
     "latest_customer_record": "customer_id bigint, customer_name string, join_date date, location string",
     "monthly_spend_by_location": "month date, location string, total decimal(28,2), n bigint",

@@ -12,7 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans import baskets, estimates, history, profiles, purchases, quality, reports, storage, table_ops
+from tillroll.plans import (
+    baskets,
+    estimates,
+    history,
+    profiles,
+    purchases,
+    quality,
+    reports,
+    returning,
+    storage,
+    table_ops,
+)
 from tillroll.plans.recommend import recommend_products as _recommend
 from tillroll.sinks.writers import write_table
 from tillroll.sources.readers import read_table
@@ -312,6 +323,10 @@ def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _recommend(t.transactions, t.products)
 
 
+def next_quarter_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returning.buying_again(_tables(spark, tables_dir).transactions, fresh_path(spark, "next_quarter_buyers"))
+
+
 # --- estimates -----------------------------------------------------------------
 
 
@@ -343,13 +358,17 @@ def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.customer_history(_extra(spark, tables_dir, "customer_versions"))
 
 
-def build_sales_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the priced purchases and, in a folder of their own, those without a price; return the priced ones."""
-    sales = history.price_purchases(
+def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.price_purchases(
         _tables(spark, tables_dir).transactions,
         _extra(spark, tables_dir, "product_prices"),
         _extra(spark, tables_dir, "customer_versions"),
     )
+
+
+def build_sales_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the priced purchases and, in a folder of their own, those without a price; return the priced ones."""
+    sales = _sales(spark, tables_dir)
     path = fresh_path(spark, "sales_fact")
     marked = sales.withColumn("priced", F.col("price").isNotNull())
     write_table(marked, path, format="parquet", mode="errorifexists", partition_by=["priced"])
@@ -360,3 +379,7 @@ def price_change_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.price_change_effect(
         _tables(spark, tables_dir).transactions, _extra(spark, tables_dir, "product_prices")
     )
+
+
+def explain_revenue_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.revenue_change(_sales(spark, tables_dir))
