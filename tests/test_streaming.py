@@ -120,16 +120,39 @@ def test_alerts_fire_once_across_restart(spark, base, tables):
     streams.alert_high_spenders(spark, base + "/feed", products, base + "/alerts", base + "/cp", threshold=2000, max_files_per_trigger=1)
     drop_files(spark, rows[25:], base + "/feed", 3)
     streams.alert_high_spenders(spark, base + "/feed", products, base + "/alerts", base + "/cp", threshold=2000, max_files_per_trigger=1)
-    got = spark.read.schema(streams.ALERT_SCHEMA).parquet(base + "/alerts").collect()
+    got = streams.read_alerts(spark, base + "/alerts").collect()
     prices = [("phone", 700), ("buds", 300), ("laptop", 1200.5), ("laptop", 1)]
     assert bag(got) == bag(brute_force_alerts(rows, prices, 2000))
 
 
+def test_a_batch_stopped_halfway_runs_again_from_the_same_totals(spark, base, tables, monkeypatch):
+    products, _ = tables
+    rows = feed_rows()
+    drop_files(spark, rows, base + "/feed", 4)
+    job = [spark, base + "/feed", products, base + "/alerts", base + "/cp"]
+    write = streams.write_table
+
+    def stop_in_third_batch(df, path, **options):
+        write(df, path, **options)
+        kept_before.extend([path] if path.endswith("/kept/0") else [])
+        if len(kept_before) == 2:
+            raise RuntimeError("stopped for the test")
+
+    kept_before = []
+    monkeypatch.setattr(streams, "write_table", stop_in_third_batch)
+    with pytest.raises(Exception, match="stopped for the test"):
+        streams.alert_high_spenders(*job, threshold=2000, max_files_per_trigger=1)
+    monkeypatch.setattr(streams, "write_table", write)
+    streams.alert_high_spenders(*job, threshold=2000, max_files_per_trigger=1)
+    prices = [("phone", 700), ("buds", 300), ("laptop", 1200.5), ("laptop", 1)]
+    assert bag(streams.read_alerts(spark, base + "/alerts").collect()) == bag(brute_force_alerts(rows, prices, 2000))
+
+
 def test_flags_follow_arrival_order(spark, base):
     rows = feed_rows()
     drop_files(spark, rows, base + "/feed", 3)
     streams.flag_bought_next(spark, base + "/feed", base + "/flags", base + "/cp", first="phone", then="buds", max_files_per_trigger=1)
-    got = {(r.transaction_id, r.next_transaction_id) for r in spark.read.schema(streams.FLAG_SCHEMA).parquet(base + "/flags").collect()}
+    got = {(r.transaction_id, r.next_transaction_id) for r in streams.read_flags(spark, base + "/flags").collect()}
     last, expected = {}, set()
     for r in sorted(rows, key=lambda r: (r[4], r[0])):
         if r[1] is None:

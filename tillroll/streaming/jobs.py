@@ -7,7 +7,9 @@ to a folder whose contents are exact across stops and restarts:
 - ``foreachBatch`` writers replace the folder partition of the batch id
   they are given, so a batch that runs again after a restart replaces its
   own earlier attempt instead of adding to it;
-- snapshot writers replace the whole snapshot with the state's full result.
+- snapshot writers replace the whole snapshot with the state's full result;
+- what a batch keeps of each customer for the next one goes to one of two
+  folders in turn, so a batch that runs again starts from the same facts.
 """
 
 from __future__ import annotations
@@ -15,16 +17,15 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
 
 from tillroll.functions.calendar import utc_date
 from tillroll.operators.dedupe import first_delivery
 from tillroll.operators.ranking import top_per_group
+from tillroll.operators.sequences import with_next
 from tillroll.plans.common import BUDS, PHONE, catalog_prices
 from tillroll.sinks.writers import write_table
 from tillroll.sources.schemas import TRANSACTIONS
@@ -221,7 +222,7 @@ def count_daily_sales(
 
 DAILY_SALES_SCHEMA = "purchase_day date, location string, purchases long"
 
-# --- per-customer state ----------------------------------------------------------
+# --- what each customer did before ----------------------------------------------------------
 
 ALERT_SCHEMA = StructType(
     [
@@ -230,9 +231,34 @@ ALERT_SCHEMA = StructType(
         StructField("received_at", TimestampType()),
     ]
 )
-# Python code gets times as microseconds, because pandas would show them in local time.
-_ALERT_ROWS = "customer_id long, transaction_id long, received_us long"
-_ALERT_STATE = StructType([StructField("cents", LongType()), StructField("alerted", LongType())])
+
+
+def _kept(spark: SparkSession, checkpoint: str, batch_id: int, schema: str) -> DataFrame:
+    """What the batch before this one kept for each customer."""
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(_kept_path(checkpoint, batch_id - 1))
+
+
+def _kept_path(checkpoint: str, batch_id: int) -> str:
+    """One of two folders in turn: a batch that runs again still finds what the one before it kept."""
+    return f"{checkpoint}/kept/{batch_id % 2}"
+
+
+def _write_found(found: DataFrame, sink: str, batch_id: int) -> None:
+    """Write a batch's results, in place of those of an earlier attempt at the same batch."""
+    write_table(
+        found.withColumn("batch_id", F.lit(batch_id).cast("long")),
+        sink,
+        format="parquet",
+        mode="overwrite",
+        partition_by=["batch_id"],
+        replace_written_partitions=True,
+    )
+
+
+def _arrival_hour() -> Column:
+    return F.coalesce(F.floor(F.unix_micros("received_at") / 3_600_000_000), F.lit(0))
 
 
 def _cents_per_name(products: DataFrame) -> DataFrame:
@@ -245,6 +271,38 @@ def _cents_per_name(products: DataFrame) -> DataFrame:
     )
 
 
+def first_over(purchases: DataFrame, spent: DataFrame, limit: int) -> DataFrame:
+    """Each customer's purchase at which the total first exceeds ``limit`` cents, as ``ALERT_SCHEMA``.
+
+    ``spent`` holds the cents of earlier purchases; customers already over the
+    limit are left out.  Purchases count in ``received_at`` order, ties by
+    transaction id.  Sums per hour find the hour that crosses the limit, so
+    only that hour's purchases are put in order one by one.
+    """
+    in_time = Window.partitionBy("customer_id").orderBy("hour")
+    timed = purchases.withColumn("hour", _arrival_hour())
+    hours = timed.groupBy("customer_id", "hour").agg(F.sum("cents").alias("in_hour"))
+    before = F.coalesce("spent", F.lit(0))
+    crossing = (
+        hours.join(spent.withColumnRenamed("cents", "spent"), "customer_id", "left")
+        .where(before <= limit)
+        .withColumn("total", before + F.sum("in_hour").over(in_time))
+        .where(F.col("total") > limit)
+        .groupBy("customer_id")
+        .agg(F.min(F.struct("hour", (F.col("total") - F.col("in_hour")).alias("start"))).alias("first"))
+        .select("customer_id", "first.*")
+    )
+    one_by_one = Window.partitionBy("customer_id").orderBy("received_at", "transaction_id").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        timed.join(crossing, ["customer_id", "hour"])
+        .withColumn("total", F.col("start") + F.sum("cents").over(one_by_one))
+        .where(F.col("total") > limit)
+        .groupBy("customer_id")
+        .agg(F.min(F.struct("received_at", "transaction_id")).alias("hit"))
+        .select("customer_id", "hit.transaction_id", "hit.received_at")
+    )
+
+
 def alert_high_spenders(
     spark: SparkSession,
     feed: str,
@@ -258,41 +316,28 @@ def alert_high_spenders(
 ):
     """Append one alert per customer at the record after which its running catalogue spend first exceeds ``threshold``.
 
-    The running total (in cents) and an alerted flag are kept per customer in
-    the state store, so a customer alerts at most once, also across
-    restarts.  Within a micro-batch a customer's records are taken in
-    ``received_at`` order, ties by transaction id; once alerted, its records
-    are skipped without being sorted.
+    Every batch keeps the customers' totals for the next one beside the
+    stream's progress, so a customer alerts at most once, also across
+    restarts.  Read the alerts with :func:`read_alerts`.
     """
     limit = int(round(threshold * 100))
     stream = read_feed(spark, feed, max_files_per_trigger=max_files_per_trigger).where(F.col("customer_id").isNotNull())
-    valued = stream.join(_cents_per_name(products), "product_name", "left").select(
-        "customer_id", "transaction_id", F.unix_micros("received_at").alias("received_us"), F.coalesce(F.col("cents"), F.lit(0)).alias("cents")
-    )
 
-    def step(key, batches, state):
-        cents, alerted = state.get if state.exists else (0, 0)
-        if alerted:
-            for _ in batches:
-                pass
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["received_us", "transaction_id"], kind="stable")
-        running = cents + rows["cents"].cumsum()
-        over = running[running > limit]
-        if len(over):
-            hit = rows.loc[over.index[0]]
-            state.update((int(running.loc[over.index[0]]), 1))
-            yield pd.DataFrame(
-                {"customer_id": [key[0]], "transaction_id": [int(hit["transaction_id"])], "received_us": [int(hit["received_us"])]}
-            )
-        else:
-            state.update((int(running.iloc[-1]) if len(running) else cents, 0))
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        purchases = batch.join(_cents_per_name(products), "product_name", "left").select(
+            "customer_id", "transaction_id", "received_at", F.coalesce("cents", F.lit(0)).alias("cents")
+        )
+        spent = _kept(spark, checkpoint, batch_id, "customer_id long, cents long")
+        _write_found(first_over(purchases, spent, limit), sink, batch_id)
+        totals = spent.union(purchases.select("customer_id", "cents")).groupBy("customer_id").agg(F.sum("cents").alias("cents"))
+        write_table(totals, _kept_path(checkpoint, batch_id), format="parquet", mode="overwrite")
+
+    return run_query(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now=available_now)
 
-    alerts = valued.groupBy("customer_id").applyInPandasWithState(
-        step, _ALERT_ROWS, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout
-    ).select("customer_id", "transaction_id", F.timestamp_micros("received_us").alias("received_at"))
-    return run_query(alerts.writeStream.format("parquet").outputMode("append"), checkpoint, available_now=available_now, path=sink)
+
+def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    """The alerts written by :func:`alert_high_spenders`."""
+    return spark.read.schema(ALERT_SCHEMA).parquet(sink).select(*ALERT_SCHEMA.fieldNames())
 
 
 FLAG_SCHEMA = StructType(
@@ -303,8 +348,8 @@ FLAG_SCHEMA = StructType(
         StructField("next_received_at", TimestampType()),
     ]
 )
-_FLAG_ROWS = "customer_id long, transaction_id long, next_transaction_id long, next_received_us long"
-_FLAG_STATE = StructType([StructField("product_name", StringType()), StructField("transaction_id", LongType())])
+
+_ARRIVAL_ORDER = ("is_new", "received_at", "transaction_id", "product_name")
 
 
 def flag_bought_next(
@@ -320,40 +365,33 @@ def flag_bought_next(
 ):
     """Append a flag whenever a customer's arriving purchase of ``then`` directly follows one of ``first``.
 
-    "Directly follows" is in arrival order (``received_at``, then
-    transaction id): the state store keeps each customer's last arrived
-    purchase, so pairs spanning micro-batches are found too.  A flag is
-    ``(customer_id, transaction_id of the first purchase,
-    next_transaction_id, next_received_at)``.
+    "Directly follows" is in arrival order (``received_at``, then transaction
+    id).  Every batch keeps each customer's last purchase for the next one, so
+    pairs spanning batches are found too.  A flag is ``(customer_id,
+    transaction_id of the first purchase, next_transaction_id,
+    next_received_at)``; read them with :func:`read_flags`.
     """
     stream = read_feed(spark, feed, max_files_per_trigger=max_files_per_trigger).where(F.col("customer_id").isNotNull())
-    records = stream.select("customer_id", "transaction_id", "product_name", F.unix_micros("received_at").alias("received_us"))
-
-    def step(key, batches, state):
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["received_us", "transaction_id"], kind="stable")
-        prev_product, prev_id = state.get if state.exists else (None, None)
-        products = [prev_product] + rows["product_name"].tolist()
-        ids = [prev_id] + rows["transaction_id"].tolist()
-        hits = [i for i in range(1, len(products)) if products[i - 1] == first and products[i] == then]
-        if len(rows):
-            last = rows.iloc[-1]
-            state.update((last["product_name"] if pd.notna(last["product_name"]) else None, int(last["transaction_id"])))
-        if hits:
-            yield pd.DataFrame(
-                {
-                    "customer_id": [key[0]] * len(hits),
-                    "transaction_id": [ids[i - 1] for i in hits],
-                    "next_transaction_id": [ids[i] for i in hits],
-                    "next_received_us": [rows["received_us"].iloc[i - 1] for i in hits],
-                }
-            )
+    kept = "customer_id long, is_new int, received_at timestamp, transaction_id long, product_name string"
 
-    flags = records.groupBy("customer_id").applyInPandasWithState(
-        step, _FLAG_ROWS, _FLAG_STATE, "append", GroupStateTimeout.NoTimeout
-    ).select(
-        "customer_id",
-        "transaction_id",
-        "next_transaction_id",
-        F.timestamp_micros("next_received_us").alias("next_received_at"),
-    )
-    return run_query(flags.writeStream.format("parquet").outputMode("append"), checkpoint, available_now=available_now, path=sink)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        last = _kept(spark, checkpoint, batch_id, kept).withColumn("is_new", F.lit(0))
+        purchases = last.unionByName(batch.select("customer_id", F.lit(1).alias("is_new"), *_ARRIVAL_ORDER[1:]))
+        followed = with_next(
+            purchases,
+            "customer_id",
+            _ARRIVAL_ORDER,
+            ["transaction_id", "received_at", "product_name"],
+            chunk=[F.col("is_new"), _arrival_hour()],
+        )
+        flags = followed.where((F.col("product_name") == first) & (F.col("next_product_name") == then))
+        _write_found(flags.select(*FLAG_SCHEMA.fieldNames()), sink, batch_id)
+        latest = purchases.groupBy("customer_id").agg(F.max(F.struct(*_ARRIVAL_ORDER)).alias("last"))
+        write_table(latest.select("customer_id", "last.*"), _kept_path(checkpoint, batch_id), format="parquet", mode="overwrite")
+
+    return run_query(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now=available_now)
+
+
+def read_flags(spark: SparkSession, sink: str) -> DataFrame:
+    """The flags written by :func:`flag_bought_next`."""
+    return spark.read.schema(FLAG_SCHEMA).parquet(sink).select(*FLAG_SCHEMA.fieldNames())
