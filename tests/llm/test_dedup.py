@@ -4,9 +4,10 @@ import random
 import pytest
 from tests.llm.helpers import ODD, documents
 
-from tillroll.llm import simhash
+from tillroll.llm import simhash, storage
 from tillroll.llm.components import connected_components
 from tillroll.llm.exact_dedup import UPPER, drop_exact_duplicates, exact_duplicates, refined
+from tillroll.llm.storage import stored
 from tests.llm.helpers import by_id
 
 
@@ -46,6 +47,15 @@ def test_dropping_exact_duplicates_keeps_columns(spark):
     assert drop_exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_of_common_and_rare_groups_get_their_facts(spark, monkeypatch):
+    monkeypatch.setattr(storage, "COMMON_GROUPS", 4)
+    rows = stored(spark.createDataFrame([(n, "common" if n < 9 else f"rare {n // 2}") for n in range(16)], "id long, key string"), "rows")
+    facts = stored(rows.groupBy("key").count().withColumnRenamed("count", "size").where("size > 1"), "facts")
+    found = storage.with_group_facts(rows, facts, "key")
+    assert {row.id: row.size for row in found.collect()} == {n: 9 if n < 9 else None if n == 9 else 2 for n in range(16)}
+    assert found.count() == 16
+
+
 @pytest.mark.parametrize("drop", [drop_exact_duplicates, simhash.drop_near_duplicates])
 def test_one_row_of_each_group_stays_whatever_its_id(spark, drop):
     same, other, third = (f"{word} " * 9 for word in ("same", "other", "third"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.storage import keyed_rows, stored, without_rows
+from tillroll.llm.storage import keyed_rows, stored, with_group_facts, without_rows
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -91,18 +91,22 @@ def exact_duplicates(
     """
     found = refined(docs, id_col=id_col, text_col=text_col, prefix_chars=prefix_chars, hash_all=hash_all)
     hashed = stored(found, "text-digests")
-    groups = hashed.where("in_company").groupBy("digest").agg(
-        F.max("id").alias("keep_id"), F.count("*").alias("group_size")
-    ).where("group_size > 1")
+    groups = stored(
+        hashed.where("in_company")
+        .groupBy(F.col("digest").alias("group"))
+        .agg(F.max("id").alias("keep_id"), F.count("*").alias("size"))
+        .where("size > 1"),
+        "equal-texts",
+    )
     # Texts out of company are alone; their ids spread them over all tasks.
     alone = F.concat(F.lit("id "), F.coalesce(F.col("id").cast("string"), F.lit("")))
     keyed = hashed.withColumn("group", F.when(F.col("in_company"), F.col("digest")).otherwise(alone))
-    return keyed.join(groups.withColumnRenamed("digest", "group"), "group", "left").select(
+    return with_group_facts(keyed, groups, "group").select(
         F.col("id").alias(id_col),
-        F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.coalesce(F.col("group_size").isNull() | (F.col("id") == F.col("keep_id")), F.lit(False)).alias("kept"),
-        keyed["digest"],
+        F.when(F.col("size").isNull(), F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
+        F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
+        F.coalesce(F.col("size").isNull() | (F.col("id") == F.col("keep_id")), F.lit(False)).alias("kept"),
+        "digest",
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrow_text import whole_batches
 from tillroll.llm.components import connected_components
-from tillroll.llm.storage import keyed_rows, stored, without_rows
+from tillroll.llm.storage import keyed_rows, stored, with_group_facts, without_rows
 
 SEED = 42
 
@@ -136,14 +136,16 @@ def near_duplicates(
     marked = stored(
         fingerprints(docs, id_col=id_col, text_col=text_col, words_per_shingle=words_per_shingle), "fingerprints"
     )
-    classes = stored(marked.groupBy("fingerprint").agg(F.min("id").alias("least_id")), "fingerprint-classes")
+    classes = stored(
+        marked.groupBy("fingerprint").agg(F.min("id").alias("least_id"), F.count("*").alias("size")), "fingerprint-classes"
+    )
     linked = connected_components(near_fingerprints(classes.select("fingerprint"), max_bits))
     grouped = classes.join(linked, classes.fingerprint == linked.node, "left").select(
-        "fingerprint", "least_id", F.coalesce("component", "fingerprint").alias("component")
+        "fingerprint", "least_id", "size", F.coalesce("component", "fingerprint").alias("component")
     )
     least = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    labels = grouped.join(least, "component").select("fingerprint", "component_id")
-    return marked.join(labels, "fingerprint").select(
+    labels = stored(grouped.join(least, "component").select("fingerprint", "size", "component_id"), "fingerprint-components")
+    return with_group_facts(marked, labels, "fingerprint").select(
         F.col("id").alias(id_col),
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         "component_id",

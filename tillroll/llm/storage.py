@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tillroll.workspace import fresh_name, fresh_path
 
+#: Groups that hold more than this part of all rows count as common, so there are never more of them.
+COMMON_GROUPS = 1000
+
 
 def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write a DataFrame once under the shared folder and read it back.
@@ -37,3 +40,15 @@ def without_rows(rows: DataFrame, dropped: DataFrame, row_col: str) -> DataFrame
     moves the texts when the list is too long to broadcast.
     """
     return rows.join(stored(dropped.select(row_col), "dropped-rows"), row_col, "left_anti").drop(row_col)
+
+
+def with_group_facts(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Every row of a stored table with the facts of its group, null where there are none.
+
+    ``facts`` has one stored row for each ``key``, with the group's ``size``.
+    Rows of the few common groups stay where they are and get their facts by
+    broadcast, so that no task receives all rows of a large group.
+    """
+    common = F.broadcast(facts.where(F.col("size") > rows.count() / COMMON_GROUPS))
+    others = rows.join(common.select(key), key, "left_anti")
+    return rows.join(common, key).unionByName(others.join(facts, key, "left"))
