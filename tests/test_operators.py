@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tests.helpers import bag
 from tillroll.operators.joins import enrich, join_smaller_broadcast
 from tillroll.operators.ranking import preview, top_per_group, with_rank
+from tillroll.plans.history import price_purchases
+from tillroll.plans.table_ops import join_inner
 
 
 def plan_of(df):
@@ -29,6 +31,20 @@ def test_smaller_side_is_broadcast_whole_in_slices(spark):
             assert bag(joined.select("k", "v", "name").collect()) == expected
 
 
+def test_purchases_are_not_sorted_to_find_their_customers_and_prices(spark):
+    ids = spark.range(3_000_000).withColumnRenamed("id", "customer_id")
+    customers = ids.selectExpr("customer_id", "'Ada' AS customer_name", "'north' AS location", "current_date() AS join_date")
+    versions = customers.selectExpr("*", "timestamp_seconds(customer_id) AS updated_at")
+    purchases = ids.selectExpr(
+        "customer_id", "customer_id AS transaction_id", "concat('p', customer_id) AS product_name", "current_date() AS transaction_date", "now() AS received_at"
+    )
+    prices = ids.selectExpr(
+        "customer_id AS price_id", "concat('p', customer_id) AS product_name", "'9' AS price", "current_date() AS valid_from", "current_date() AS valid_to"
+    )
+    assert "Sort" not in plan_of(join_inner(purchases, customers))
+    assert plan_of(price_purchases(purchases, prices, versions)).count("ShuffledHashJoin [") == 2
+
+
 def test_enrich_adds_only_missing_columns(spark):
     rows = spark.createDataFrame([(1, "x"), (3, "y")], "customer_id long, location string")
     dim = spark.createDataFrame([(1, "Ada", "north"), (1, "ADA", "south")], "customer_id long, customer_name string, location string")
